@@ -246,20 +246,21 @@ def polygons_of(assembled: DataFrame) -> DataFrame:
     return out.select("region_id", "polygon", "rings", n_vertices.cast("int").alias("n_vertices"), "area")
 
 
-def polygon_edges(polygons: DataFrame) -> DataFrame:
-    """All ring edges of every polygon of a region: ``region_id, a_lat, a_lon, b_lat, b_lon``."""
-    rings = polygons.select("region_id", F.explode("rings").alias("ring"))
+def polygon_edges_keyed(polygons: DataFrame, keys: list[str]) -> DataFrame:
+    """All ring edges of the polygons, rings closed: ``*keys, a_lat, a_lon, b_lat, b_lon``."""
+    rings = polygons.select(*keys, F.explode("rings").alias("ring"))
     n = F.size("ring")
-    edges = rings.select(
-        "region_id",
-        F.explode(F.transform("ring", lambda v, i: F.struct(v.alias("a"), F.get(F.col("ring"), (i + 1) % n).alias("b")))).alias(
-            "e"
-        ),
-    )
+    pairs = F.transform("ring", lambda v, i: F.struct(v.alias("a"), F.get(F.col("ring"), (i + 1) % n).alias("b")))
+    edges = rings.select(*keys, F.explode(pairs).alias("e"))
     return edges.select(
-        "region_id",
+        *keys,
         F.col("e.a.lat").alias("a_lat"),
         F.col("e.a.lon").alias("a_lon"),
         F.col("e.b.lat").alias("b_lat"),
         F.col("e.b.lon").alias("b_lon"),
     )
+
+
+def polygon_edges(polygons: DataFrame) -> DataFrame:
+    """All ring edges of every polygon of a region: ``region_id, a_lat, a_lon, b_lat, b_lon``."""
+    return polygon_edges_keyed(polygons, ["region_id"])

@@ -78,24 +78,27 @@ def thin(ring: Column, degrees: float) -> Column:
     return F.transform(F.concat(tail, head), lambda x: x["v"])
 
 
-def simplify_ring(ring: Column, degrees: float = 5.0, collapse: bool = True) -> Column:
-    """One pass of vertex thinning.
+def simplify_rings(rings: DataFrame, degrees: float = 5.0, collapse: bool = True) -> DataFrame:
+    """Thinned ring per region: ``region_id, ring, n_in, n_out``.
 
     With ``collapse`` (the default) repeats are merged first and, if fewer than
     three vertices would remain, the merged ring is kept unthinned.  Without it
-    the ring is thinned as stored and may become empty.
+    the ring is thinned as stored and may become empty.  Each stage is its own
+    column, so the higher-order functions read a materialized array instead of
+    re-evaluating the previous stage per element.
     """
-    if not collapse:
-        return thin(ring, degrees)
-    base = collapse_repeats(ring)
-    out = thin(base, degrees)
-    return F.when(F.size(out) >= 3, out).otherwise(base)
-
-
-def simplify_rings(rings: DataFrame, degrees: float = 5.0, collapse: bool = True) -> DataFrame:
-    """Thinned ring per region: ``region_id, ring, n_in, n_out``."""
-    out = rings.select("region_id", F.col("ring").alias("_r"), simplify_ring(F.col("ring"), degrees, collapse).alias("ring"))
-    return out.select("region_id", "ring", F.size("_r").alias("n_in"), F.size("ring").alias("n_out"))
+    staged = rings.select("region_id", F.col("ring").alias("_r"))
+    if collapse:
+        staged = staged.withColumn("_c", collapse_repeats(F.col("_r")))
+    else:
+        staged = staged.withColumn("_c", F.col("_r"))
+    staged = staged.withColumn("_t", thin(F.col("_c"), degrees))
+    if collapse:
+        out = F.when(F.size("_t") >= 3, F.col("_t")).otherwise(F.col("_c"))
+    else:
+        out = F.col("_t")
+    done = staged.select("region_id", "_r", out.alias("ring"))
+    return done.select("region_id", "ring", F.size("_r").alias("n_in"), F.size("ring").alias("n_out"))
 
 
 def vertex_centroid(rings: DataFrame) -> DataFrame:

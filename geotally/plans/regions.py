@@ -280,3 +280,89 @@ def tag_vs_geometry_mismatch(spark: SparkSession, tables: str, level: int = 8) -
 def missing_references(spark: SparkSession, tables: str) -> DataFrame:
     """Every reference of a current way or relation to an entity the extract does not hold."""
     return osm.missing_references(_entities(spark, tables))
+
+
+def _label_split(ent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pts = _points(ent)
+    tag = F.col("tags").getItem(CITY_TAG)
+    labelled = pts.where(tag.isNotNull()).select("point_id", "lat", "lon", tag.alias("label"))
+    unlabelled = pts.where(tag.isNull()).select("point_id", "lat", "lon")
+    return labelled, unlabelled
+
+
+def nearest_label(spark: SparkSession, tables: str, radius: float = 0.05) -> DataFrame:
+    """Untagged documented points labelled by their nearest tagged neighbour within ``radius`` degrees."""
+    from geotally.operators import labelling
+
+    labelled, unlabelled = _label_split(_entities(spark, tables))
+    return labelling.nearest_label(unlabelled, labelled, radius)
+
+
+def nearest_centroid(spark: SparkSession, tables: str) -> DataFrame:
+    """Untagged documented points labelled by the nearest per-label mean position of the tagged points."""
+    from geotally.operators import labelling
+
+    from geotally.session import shared_dir
+
+    shared_dir(spark)
+    labelled, unlabelled = _label_split(_entities(spark, tables))
+    cen = labelled.groupBy("label").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    return labelling.nearest_centroid(unlabelled, cen)
+
+
+def boundary_summary(spark: SparkSession, tables: str, level: int = 8) -> DataFrame:
+    """Every region's boundary checked: missing ways and nodes, closure, polygons, holes and area."""
+    ent = _entities(spark, tables)
+    regions_df = osm.boundary_relations(ent, level)
+    members = osm.relation_way_members(regions_df)
+    ways = osm.resolved_ways(ent, members.select(F.col("way_id").alias("id")))
+    per_member = members.join(ways.select("way_id", "n_missing", F.size("verts").alias("n_verts")), "way_id", "left")
+    stats = per_member.groupBy("region_id").agg(
+        F.count("*").cast("int").alias("n_way_members"),
+        F.sum(F.col("n_missing").isNull().cast("int")).cast("int").alias("n_missing_ways"),
+        F.coalesce(F.sum("n_missing"), F.lit(0)).cast("int").alias("n_missing_nodes"),
+    )
+    line_rows = members.join(ways.where(F.size("verts") > 0).select("way_id", "verts"), "way_id")
+    asm = assembly.assemble_regions(line_rows)
+    geo = asm.select(
+        "region_id",
+        ((F.col("n_lines") > 0) & (F.col("n_discarded") == 0)).alias("closed"),
+        F.size("poly_area").cast("int").alias("n_polygons"),
+        F.col("n_holes").cast("int").alias("n_holes"),
+        F.aggregate("poly_area", F.lit(0.0), lambda acc, a: acc + a).alias("area"),
+    )
+    base = regions_df.select("region_id", "name")
+    out = base.join(stats, "region_id", "left").join(geo, "region_id", "left")
+    return out.select(
+        "region_id",
+        "name",
+        F.coalesce("n_way_members", F.lit(0)).cast("int").alias("n_way_members"),
+        F.coalesce("n_missing_ways", F.lit(0)).cast("int").alias("n_missing_ways"),
+        F.coalesce("n_missing_nodes", F.lit(0)).cast("int").alias("n_missing_nodes"),
+        F.coalesce("closed", F.lit(False)).alias("closed"),
+        F.coalesce("n_polygons", F.lit(0)).cast("int").alias("n_polygons"),
+        F.coalesce("n_holes", F.lit(0)).cast("int").alias("n_holes"),
+        F.coalesce("area", F.lit(0.0)).alias("area"),
+    )
+
+
+def simplification_drift(spark: SparkSession, tables: str, degrees: float = 5.0, level: int = 8) -> DataFrame:
+    """Per region, documented points inside the raw and the thinned concatenated ring, with both ranks."""
+    from pyspark.sql import Window
+
+    ent = _entities(spark, tables)
+    pts = _points(ent)
+    ring = _concat_rings(ent, level)
+    raw = containment.points_in_edges(pts, rings.ring_edges(ring).drop("idx"))
+    thin = containment.points_in_edges(pts, rings.ring_edges(rings.simplify_rings(ring, degrees, True)).drop("idx"))
+    a = count_by(raw, ["region_id"], "point_id").withColumnRenamed("count", "raw")
+    b = count_by(thin, ["region_id"], "point_id").withColumnRenamed("count", "thinned")
+    j = a.join(b, "region_id", "full").select(
+        "region_id", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("thinned", F.lit(0)).alias("thinned")
+    )
+    # Both rankings are over the per-region count table (one row per region), not over points.
+    w_raw = Window.partitionBy((F.col("raw") > 0)).orderBy(F.col("raw").desc(), "region_id")
+    w_thin = Window.partitionBy((F.col("thinned") > 0)).orderBy(F.col("thinned").desc(), "region_id")
+    ranked = j.withColumn("rank_raw", F.when(F.col("raw") > 0, F.rank().over(w_raw)).cast("int"))
+    ranked = ranked.withColumn("rank_thinned", F.when(F.col("thinned") > 0, F.rank().over(w_thin)).cast("int"))
+    return ranked.select("region_id", "raw", "thinned", "rank_raw", "rank_thinned")
