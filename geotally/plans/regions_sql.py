@@ -158,3 +158,36 @@ MISSING_REFERENCES_SQL = _with(CURRENT_ENTITIES_CTE) + """
     SELECT id, unnest(members) AS m, generate_subscripts(members, 1) - 1 AS pos FROM cur WHERE type = 'relation'))
 SELECT src_type, src_id, CAST(pos AS INTEGER) AS pos, ref_type, ref_id FROM refs r
 WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.type = r.ref_type AND c.id = r.ref_id)"""
+
+# Hexagonal cell (resolution 7) of every located node: axial rounding and id packing as integer arithmetic.
+HEX_CELLS_CTE = """
+h AS (
+  SELECT id, lat, lon,
+    (sqrt(3.0::DOUBLE) / 3.0::DOUBLE * lon - lat / 3.0::DOUBLE) / 0.0127::DOUBLE AS q,
+    (2.0::DOUBLE / 3.0::DOUBLE * lat) / 0.0127::DOUBLE AS r
+  FROM nodes),
+h2 AS (
+  SELECT *, -q - r AS x, floor(q + 0.5) AS rq, floor(r + 0.5) AS rr, floor(-q - r + 0.5) AS rx FROM h),
+h3 AS (
+  SELECT *, (abs(rq - q) > abs(rr - r) AND abs(rq - q) > abs(rx - x)) AS fix_q FROM h2),
+cells AS (
+  SELECT id, lat, lon, tags,
+    CASE WHEN fix_q THEN -rr - rx ELSE rq END AS cq,
+    CASE WHEN NOT fix_q AND abs(rr - r) > abs(rx - x) THEN -rq - rx ELSE rr END AS cr
+  FROM h3 JOIN nodes USING (id, lat, lon)),
+indexed AS (
+  SELECT id, tags,
+    7::BIGINT * 288230376151711744 + (CAST(cq AS BIGINT) + 268435456) * 536870912 + (CAST(cr AS BIGINT) + 268435456) AS cell,
+    1.5::DOUBLE * 0.0127::DOUBLE * cr AS centre_lat,
+    0.0127::DOUBLE * sqrt(3.0::DOUBLE) * (cq + cr / 2.0::DOUBLE) AS centre_lon
+  FROM cells)"""
+
+# Every located node with its resolution-7 cell and centre.
+NODE_CELLS_SQL = _with(CURRENT_ENTITIES_CTE, HEX_CELLS_CTE) + """
+SELECT id, cell, centre_lat, centre_lon FROM indexed"""
+
+# Documented points per resolution-7 cell.
+DOCUMENTED_POINTS_PER_CELL_SQL = _with(CURRENT_ENTITIES_CTE, HEX_CELLS_CTE) + f"""
+SELECT cell, centre_lat, centre_lon, count(DISTINCT id) AS points FROM indexed
+WHERE {DOCUMENTED_RULE}
+GROUP BY cell, centre_lat, centre_lon"""

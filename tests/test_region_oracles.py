@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from geotally.plans import grid as G
 from geotally.plans import regions as R
 from geotally.plans import regions_sql as Q
 from tests.conftest import duck_rows, rows_of
@@ -24,6 +25,8 @@ CASES = [
     (R.count_by_city_tag, Q.CITY_TAG_TOP25_SQL),
     (R.count_by_polygon_concat, Q.CONCAT_RING_BREWERY_TOP25_SQL),
     (R.missing_references, Q.MISSING_REFERENCES_SQL),
+    (G.index_points, Q.NODE_CELLS_SQL),
+    (G.points_per_cell, Q.DOCUMENTED_POINTS_PER_CELL_SQL),
 ]
 
 
