@@ -22,21 +22,35 @@ MAX_EVENT_MS = 253_402_300_799_999
 MIN_EVENT_MS = -62_135_596_800_000
 
 
-def _reason(v: Column, value: Column, longs: list[str], strings: list[str]) -> Column:
-    fields = longs + strings
+def _typed(records: DataFrame, longs: list[str], strings: list[str]) -> DataFrame:
+    """Parse ``value`` once and read the JSON type of every field once.
+
+    The parsed variant and the type names are produced by one-row generators,
+    which the optimizer does not inline into later filters; otherwise each
+    reference to a validity column would parse the record again.
+    """
+    parsed = records.select("*", F.inline(F.array(F.struct(J.parse(F.col("value")).alias("_v")))))
+    v = F.col("_v")
+    types = [F.schema_of_variant(v).alias("_t")] + [J.json_type(v, f"$.{f}").alias(f"_t_{f}") for f in longs + strings]
+    return parsed.select("*", F.inline(F.array(F.struct(*types))))
+
+
+def _reason(longs: list[str], strings: list[str]) -> Column:
     missing = None
-    for f in fields:
-        m = ~J.present(v, f"$.{f}")
+    for f in longs + strings:
+        t = F.col(f"_t_{f}")
+        m = t.isNull() | (t == "VOID")
         missing = m if missing is None else (missing | m)
     wrong = None
     for f in longs:
-        w = ~J.is_long(v, f"$.{f}")
+        w = F.coalesce(F.col(f"_t_{f}") != "BIGINT", F.lit(True))
         wrong = w if wrong is None else (wrong | w)
     for f in strings:
-        w = ~J.is_string(v, f"$.{f}")
+        w = F.coalesce(F.col(f"_t_{f}") != "STRING", F.lit(True))
         wrong = w if wrong is None else (wrong | w)
+    is_obj = F.coalesce(F.col("_t").startswith("OBJECT"), F.lit(False))
     return (
-        F.when(value.isNull() | ~J.is_object(v), F.lit("malformed"))
+        F.when(F.col("value").isNull() | ~is_obj, F.lit("malformed"))
         .when(missing, F.lit("missing"))
         .when(wrong, F.lit("type"))
     )
@@ -44,16 +58,16 @@ def _reason(v: Column, value: Column, longs: list[str], strings: list[str]) -> C
 
 def classify_events(records: DataFrame) -> DataFrame:
     """Records with ``reason`` (NULL when valid) and the decoded fields."""
-    parsed = records.withColumn("_v", J.parse(F.col("value")))
+    typed = _typed(records, EVENT_LONGS, EVENT_STRINGS)
     v = F.col("_v")
-    out = parsed.select(
-        "*",
-        _reason(v, F.col("value"), EVENT_LONGS, EVENT_STRINGS).alias("reason"),
+    out = typed.select(
+        *records.columns,
+        _reason(EVENT_LONGS, EVENT_STRINGS).alias("reason"),
         J.get_long(v, "$.timestamp").alias("event_ms"),
         J.get_long(v, "$.city_id").alias("city_id"),
         J.get_string(v, "$.city_name").alias("city_name"),
         J.get_string(v, "$.style").alias("style"),
-    ).drop("_v")
+    )
     in_range = F.col("event_ms").between(MIN_EVENT_MS, MAX_EVENT_MS)
     return out.withColumn("event_time", F.when(in_range, F.timestamp_millis(F.col("event_ms"))))
 
@@ -132,13 +146,12 @@ def accepted_checkins(records: DataFrame, allowed: DataFrame, broadcast: bool =
 
 def classify_updates(records: DataFrame) -> DataFrame:
     """Count-update records with ``reason`` (NULL when valid) and the decoded fields."""
-    parsed = records.withColumn("_v", J.parse(F.col("value")))
+    typed = _typed(records, UPDATE_LONGS, [])
     v = F.col("_v")
-    base = _reason(v, F.col("value"), UPDATE_LONGS, [])
-    city = J.get_long(v, "$.city_id")
-    count = J.get_long(v, "$.count")
-    reason = F.when(base.isNotNull(), base).when((city < 0) | (count < 0), F.lit("negative"))
-    return parsed.select("*", reason.alias("reason"), city.alias("city_id"), count.alias("count")).drop("_v")
+    base = _reason(UPDATE_LONGS, [])
+    decoded = typed.select(*records.columns, base.alias("_base"), J.get_long(v, "$.city_id").alias("city_id"), J.get_long(v, "$.count").alias("count"))
+    reason = F.when(F.col("_base").isNotNull(), F.col("_base")).when((F.col("city_id") < 0) | (F.col("count") < 0), F.lit("negative"))
+    return decoded.select(*records.columns, reason.alias("reason"), "city_id", "count")
 
 
 def decode_updates(records: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.schemas import TOPIC_RECORD
+from geotally.sources import spread
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """Captured topic records as a batch table, with the declared five-column schema."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+    return spread(spark.read.schema(TOPIC_RECORD).parquet(path))
 
 
 def read_keyed_stream(
