@@ -1,8 +1,10 @@
 """Labelling points from labelled neighbours, as equi-joins on grid tiles.
 
-Nearest labelled point within a radius: labelled points are listed in the
-3 x 3 tiles (of side ``radius``) around their own, unlabelled points look up
-their own tile, and a distance filter plus ``min_by`` keeps the nearest.
+Nearest labelled point within a radius: both sides are cut to distinct
+positions, and the search climbs a pyramid of grids from small tiles up to
+tiles of side ``radius``.  At each level labelled positions are listed in the
+3 x 3 tiles around their own, pending positions look up their own tile, and
+``min_by`` keeps the nearest; a nearest no farther than the tile side is final.
 
 Nearest centroid, exactly and without a Cartesian product: centroids are
 searched on a pyramid of grids whose tile side doubles per level.  At each
@@ -38,22 +40,67 @@ def _distance(a_lat, a_lon, b_lat, b_lon):
     return F.sqrt((a_lat - b_lat) * (a_lat - b_lat) + (a_lon - b_lon) * (a_lon - b_lon))
 
 
-def nearest_label(unlabelled: DataFrame, labelled: DataFrame, radius: float = 0.05) -> DataFrame:
+def _positions_labelled(labelled: DataFrame) -> DataFrame:
+    """One row per labelled position: the smallest id there and its label.
+
+    Every labelled point at one position is equally far from any other point,
+    so the tie rule (smaller id) always picks this representative; repeated
+    positions therefore never multiply the pairs a search has to look at.
+    """
+    rep = labelled.groupBy("lat", "lon").agg(F.min(F.struct("point_id", "label")).alias("_r"))
+    return rep.select(F.col("_r.point_id").alias("neighbour_id"), "lat", "lon", F.col("_r.label").alias("label"))
+
+
+def nearest_label(unlabelled: DataFrame, labelled: DataFrame, radius: float = 0.05, levels: int = 6) -> DataFrame:
     """``point_id, label, neighbour_id, distance`` of the nearest labelled point within ``radius``.
 
-    Ties are broken by the smaller neighbour id.  ``unlabelled``: ``point_id,
-    lat, lon``; ``labelled``: ``point_id, lat, lon, label``.
+    Ties are broken by the smaller neighbour id; points with no labelled point
+    within ``radius`` get no row.  ``unlabelled``: ``point_id, lat, lon``;
+    ``labelled``: ``point_id, lat, lon, label``.
+
+    Both sides are reduced to distinct positions first.  The search then runs
+    on grids whose tile side doubles per level, from ``radius / 2**(levels-1)``
+    up to ``radius``: positions still pending look in the 3 x 3 tiles around
+    them, and a best distance no larger than the tile side is final (every
+    closer labelled point lies in that neighbourhood).  Dense places are thus
+    resolved on small tiles, and only sparse ones reach the wide tiles.  Each
+    level's results are checkpointed to the session's checkpoint folder.
     """
-    lab = _spread(
-        labelled.select(F.col("point_id").alias("neighbour_id"), F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"), "label")
-        .withColumnRenamed("n_lat", "lat").withColumnRenamed("n_lon", "lon"),
-        radius,
-    ).select("neighbour_id", F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"), "label", "ti", "tj")
-    pts = unlabelled.select("point_id", "lat", "lon", _tile(F.col("lat"), radius).alias("ti"), _tile(F.col("lon"), radius).alias("tj"))
-    pairs = pts.join(lab, ["ti", "tj"]).withColumn("distance", _distance(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon")))
-    near = pairs.where(F.col("distance") <= radius)
-    best = F.min_by(F.struct("label", "neighbour_id", "distance"), F.struct("distance", "neighbour_id"))
-    return near.groupBy("point_id").agg(best.alias("_b")).select("point_id", "_b.label", "_b.neighbour_id", "_b.distance")
+    lab = _positions_labelled(labelled).checkpoint()
+    pending = unlabelled.select("lat", "lon").distinct().checkpoint()
+    found: list[DataFrame] = []
+    for level in range(levels):
+        if pending.isEmpty():
+            break
+        size = radius / (2 ** (levels - 1 - level))
+        last = level == levels - 1
+        near = _spread(lab, size).select(
+            "neighbour_id", "label", F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"), "ti", "tj"
+        )
+        pts = pending.select("lat", "lon", _tile(F.col("lat"), size).alias("ti"), _tile(F.col("lon"), size).alias("tj"))
+        pairs = pts.join(near, ["ti", "tj"]).withColumn(
+            "distance", _distance(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
+        )
+        if last:
+            pairs = pairs.where(F.col("distance") <= radius)
+        best = F.min_by(F.struct("label", "neighbour_id", "distance"), F.struct("distance", "neighbour_id"))
+        picked = pairs.groupBy("lat", "lon").agg(best.alias("_b")).select(
+            "lat", "lon", "_b.label", "_b.neighbour_id", "_b.distance"
+        )
+        done = (picked if last else picked.where(F.col("distance") <= size)).checkpoint()
+        found.append(done)
+        if not last:
+            pending = pending.join(done.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
+    if not found:
+        return unlabelled.select(
+            "point_id", F.lit(None).cast("string").alias("label"),
+            F.lit(None).cast("long").alias("neighbour_id"), F.lit(None).cast("double").alias("distance"),
+        ).limit(0)
+    resolved = found[0]
+    for f in found[1:]:
+        resolved = resolved.unionByName(f)
+    points = unlabelled.select("point_id", "lat", "lon")
+    return points.join(resolved, ["lat", "lon"]).select("point_id", "label", "neighbour_id", "distance")
 
 
 def nearest_centroid(

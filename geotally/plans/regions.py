@@ -293,7 +293,9 @@ def _label_split(ent: DataFrame) -> tuple[DataFrame, DataFrame]:
 def nearest_label(spark: SparkSession, tables: str, radius: float = 0.05) -> DataFrame:
     """Untagged documented points labelled by their nearest tagged neighbour within ``radius`` degrees."""
     from geotally.operators import labelling
+    from geotally.session import shared_dir
 
+    shared_dir(spark)
     labelled, unlabelled = _label_split(_entities(spark, tables))
     return labelling.nearest_label(unlabelled, labelled, radius)
 
