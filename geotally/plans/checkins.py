@@ -6,7 +6,8 @@ Each job takes ``(spark, tables)``: the folder holding ``checkin_stream``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from geotally.operators import changelog as C
 from geotally.operators import events as E
@@ -114,3 +115,16 @@ def top_checkin_cities(spark: SparkSession, tables: str, k: int = 25) -> DataFra
     return top_k(ranked, "city_id", k, count="checkins")
 
 
+
+
+def style_mix_per_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city and allowed style: accepted check-ins and their share of the city's total.
+
+    Counts are combined map-side per (city, style); the per-city total then
+    runs over one row per style of the city, so a city holding most check-ins
+    never gathers its raw rows in one task.
+    """
+    per = accepted(spark, tables).groupBy("city_id", "style").agg(F.count("*").alias("checkins"))
+    total = F.sum("checkins").over(Window.partitionBy("city_id"))
+    out = per.select("city_id", "style", "checkins", (F.col("checkins") / total).alias("share"))
+    return out.orderBy("city_id", F.col("checkins").desc(), "style")

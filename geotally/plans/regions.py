@@ -368,3 +368,34 @@ def simplification_drift(spark: SparkSession, tables: str, degrees: float = 5.0,
     ranked = j.withColumn("rank_raw", F.when(F.col("raw") > 0, F.rank().over(w_raw)).cast("int"))
     ranked = ranked.withColumn("rank_thinned", F.when(F.col("thinned") > 0, F.rank().over(w_thin)).cast("int"))
     return ranked.select("region_id", "raw", "thinned", "rank_raw", "rank_thinned")
+
+
+# Length of one degree of latitude in kilometres (mean Earth radius 6,371 km).
+KM_PER_DEGREE = 111.195
+
+
+def brewery_density(spark: SparkSession, tables: str, rules: str = "documented", level: int = 8) -> DataFrame:
+    """Every region with assembled polygons: contained points, area in km² and points per km².
+
+    A region's area is the sum over its polygons (holes subtracted) of the
+    planar area in square degrees times ``KM_PER_DEGREE² × cos(latitude)``, the
+    latitude being the mean of the polygon's outer ring: an approximation that
+    holds for regions much smaller than a hemisphere.  Regions without polygons
+    have no area and are left out; regions with no point have density 0.
+    Ordered by density, then count, descending, ties by region id.
+    """
+    ent = _entities(spark, tables)
+    polys = assembly.polygons_of(_assembled(ent, level))
+    shell = F.col("rings")[0]
+    mean_lat = F.aggregate(shell, F.lit(0.0), lambda acc, v: acc + v["lat"]) / F.size(shell)
+    km2 = F.col("area") * F.lit(KM_PER_DEGREE * KM_PER_DEGREE) * F.cos(F.radians(mean_lat))
+    areas = polys.groupBy("region_id").agg(F.sum(km2).alias("area_km2"))
+    counts = count_by(containment.points_in_edges(_points(ent, rules), assembly.polygon_edges(polys)), ["region_id"], "point_id")
+    names = osm.admin_boundaries(ent, level).select("region_id", "name")
+    out = areas.join(counts, "region_id", "left").join(names, "region_id", "left").select(
+        "region_id", "name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "area_km2"
+    )
+    density = F.when(F.col("area_km2") > 0, F.col("count") / F.col("area_km2"))
+    return out.withColumn("per_km2", density).orderBy(
+        F.col("per_km2").desc_nulls_last(), F.col("count").desc(), F.col("region_id")
+    )

@@ -160,3 +160,44 @@ def test_encoded_events_decode_to_the_same_events(spark, which):
     cols = ["partition", "offset", "event_ms", "city_id", "city_name", "style"]
     assert sorted(again.select(*cols).collect()) == sorted(decoded.select(*cols).collect())
     assert again.count() == decoded.count()
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_brewery_density_agrees_with_polygons_and_containment(spark, which):
+    tables = os.path.join(data_root(), which)
+    polys = R.assemble_polygons(spark, tables).collect()
+    areas: dict[int, float] = {}
+    for p in polys:
+        shell = p["rings"][0]
+        lat = sum(v["lat"] for v in shell) / len(shell)
+        km2 = p["area"] * R.KM_PER_DEGREE * R.KM_PER_DEGREE * math.cos(math.radians(lat))
+        areas[p["region_id"]] = areas.get(p["region_id"], 0.0) + km2
+    counts: dict[int, set] = {}
+    for m in R.points_in_polygons(spark, tables).collect():
+        counts.setdefault(m["region_id"], set()).add(m["point_id"])
+    rows = R.brewery_density(spark, tables).collect()
+    assert {r["region_id"] for r in rows} == set(areas)
+    for r in rows:
+        assert r["area_km2"] == pytest.approx(areas[r["region_id"]], rel=1e-9)
+        assert r["count"] == len(counts.get(r["region_id"], ()))
+        if r["area_km2"] > 0:
+            assert r["per_km2"] == pytest.approx(r["count"] / r["area_km2"], rel=1e-12)
+    dens = [r["per_km2"] for r in rows if r["per_km2"] is not None]
+    assert dens == sorted(dens, reverse=True)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_style_mix_per_city_brute_force(spark, which):
+    from collections import Counter
+
+    from geotally.plans import checkins as K
+
+    tables = os.path.join(data_root(), which)
+    acc = K.accepted(spark, tables).select("city_id", "style").collect()
+    per = Counter((r["city_id"], r["style"]) for r in acc)
+    totals = Counter(r["city_id"] for r in acc)
+    got = {(r["city_id"], r["style"]): (r["checkins"], r["share"]) for r in K.style_mix_per_city(spark, tables).collect()}
+    assert set(got) == set(per)
+    for k, n in per.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(n / totals[k[0]], rel=1e-12)
