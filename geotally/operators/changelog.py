@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 20_000
-BUCKET_MS = 3_600_000
+# Width of the time ranges a city's updates are split into for the running total;
+# a range's rows are ordered in one task, so this bounds the work of a burst.
+BUCKET_MS = 60_000
 
 
 def deltas(checkins: DataFrame, window_ms: int = WINDOW_MS, key: str = "city_id", ts: str = "event_ms") -> DataFrame:

@@ -78,7 +78,9 @@ def test_changelog_buckets_do_not_change_counts(spark):
     df = spark.createDataFrame([(i % 3, t) for i, t in enumerate(times)], "city_id long, event_ms long")
     a = sorted(changelog.count_changelog(df, 20_000, bucket_ms=3_600_000).collect())
     b = sorted(changelog.count_changelog(df, 20_000, bucket_ms=10**15).collect())
-    assert a == b
+    c = sorted(changelog.count_changelog(df, 20_000, bucket_ms=60_000).collect())
+    d = sorted(changelog.count_changelog(df, 20_000, bucket_ms=1).collect())
+    assert a == b == c == d
     assert all(r["count"] >= 0 for r in a)
     last = {}
     for r in sorted(a, key=lambda r: (r["city_id"], r["time_ms"], r["delta"])):
