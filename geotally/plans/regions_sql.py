@@ -191,3 +191,44 @@ DOCUMENTED_POINTS_PER_CELL_SQL = _with(CURRENT_ENTITIES_CTE, HEX_CELLS_CTE) + f"
 SELECT cell, centre_lat, centre_lon, count(DISTINCT id) AS points FROM indexed
 WHERE {DOCUMENTED_RULE}
 GROUP BY cell, centre_lat, centre_lon"""
+
+# Each current way's line: resolvable vertices in node order, and the count of refs that do not resolve.
+WAY_LINES_CTE = """
+way_ref_rows AS (
+  SELECT id AS way_id, unnest(nds).ref AS node_id, generate_subscripts(nds, 1) - 1 AS pos
+  FROM cur WHERE type = 'way'),
+way_line_rows AS (
+  SELECT r.way_id, r.pos, n.lat, n.lon FROM way_ref_rows r LEFT JOIN nodes n ON n.id = r.node_id),
+lines AS (
+  SELECT way_id,
+    list({'lat': lat, 'lon': lon} ORDER BY pos) FILTER (WHERE lat IS NOT NULL) AS line,
+    CAST(count(*) FILTER (WHERE lat IS NULL) AS INTEGER) AS n_missing
+  FROM way_line_rows GROUP BY way_id HAVING count(lat) > 0)"""
+
+WAY_LINES_SQL = _with(CURRENT_ENTITIES_CTE, WAY_LINES_CTE) + """
+SELECT way_id, line, n_missing FROM lines"""
+
+# Each level-8 region's way lines in member order.
+REGION_LINES_SQL = _with(CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE, WAY_LINES_CTE) + """
+SELECT m.region_id, list(l.line ORDER BY m.pos) AS lines, CAST(count(*) AS INTEGER) AS n_lines
+FROM way_members m JOIN lines l ON l.way_id = m.way_id
+GROUP BY m.region_id"""
+
+# Each region's lines concatenated in member order, nothing reversed or removed.
+CONCAT_RING_SQL = _with(CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE, WAY_LINES_CTE) + """
+SELECT m.region_id, flatten(list(l.line ORDER BY m.pos)) AS ring, CAST(sum(len(l.line)) AS INTEGER) AS n_vertices
+FROM way_members m JOIN lines l ON l.way_id = m.way_id
+GROUP BY m.region_id"""
+
+# Ring vertices ranked by angle around the vertex mean; equal keys keep ring order.
+ANGULAR_ORDER_SQL = _with(CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE) + """
+, centre AS (SELECT region_id, avg(lat) AS c_lat, avg(lon) AS c_lon FROM ring_verts GROUP BY region_id)
+SELECT v.region_id,
+  CAST(row_number() OVER (PARTITION BY v.region_id
+    ORDER BY atan2(c.c_lon, c.c_lat) - atan2(v.lon - c.c_lon, v.lat - c.c_lat), v.idx) - 1 AS INTEGER) AS idx,
+  v.lat, v.lon
+FROM ring_verts v JOIN centre c USING (region_id)"""
+
+# Every stored row's seven used columns, unchanged.
+ENTITY_ROWS_SQL = """
+SELECT id, type, tags, lat, lon, nds, members FROM osm_entities"""

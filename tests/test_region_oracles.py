@@ -27,6 +27,11 @@ CASES = [
     (R.missing_references, Q.MISSING_REFERENCES_SQL),
     (G.index_points, Q.NODE_CELLS_SQL),
     (G.points_per_cell, Q.DOCUMENTED_POINTS_PER_CELL_SQL),
+    (R.read_entities, Q.ENTITY_ROWS_SQL),
+    (R.way_lines, Q.WAY_LINES_SQL),
+    (R.relation_lines, Q.REGION_LINES_SQL),
+    (R.concat_ring, Q.CONCAT_RING_SQL),
+    (R.angular_order, Q.ANGULAR_ORDER_SQL),
 ]
 
 
