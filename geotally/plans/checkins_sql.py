@@ -233,3 +233,9 @@ TOP_CHECKIN_CITIES_SQL = _with(CHECKIN_CLASSIFIED_CTE, FEATURE_CTE, COORDS_CTE,
 counts AS (SELECT city_id, count(*) AS checkins FROM accepted GROUP BY city_id)
 SELECT c.city_id, n.name, c.checkins FROM counts c LEFT JOIN names n USING (city_id)
 ORDER BY checkins DESC, city_id LIMIT 25"""
+
+# Valid check-ins re-encoded: decimal city id as key, compact JSON of the four fields in order as value.
+ENCODED_CHECKINS_SQL = _with(CHECKIN_CLASSIFIED_CTE) + """
+SELECT partition, "offset", CAST(city_id AS VARCHAR) AS key,
+  CAST(to_json({'timestamp': event_ms, 'city_id': city_id, 'city_name': city_name, 'style': style}) AS VARCHAR) AS value
+FROM events"""
