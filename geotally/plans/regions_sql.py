@@ -232,3 +232,47 @@ FROM ring_verts v JOIN centre c USING (region_id)"""
 # Every stored row's seven used columns, unchanged.
 ENTITY_ROWS_SQL = """
 SELECT id, type, tags, lat, lon, nds, members FROM osm_entities"""
+
+
+def _slope(x: str, y: str) -> str:
+    """Direction of the segment from x to y in degrees: atan of Δlon / Δlat, or ±90 when Δlat is 0."""
+    return f"""(CASE WHEN {y}_lat - {x}_lat <> 0 THEN degrees(atan(({y}_lon - {x}_lon) / ({y}_lat - {x}_lat)))
+  WHEN {y}_lon - {x}_lon > 0 THEN 90.0 WHEN {y}_lon - {x}_lon < 0 THEN -90.0 END)"""
+
+
+# Concatenated rings with repeats merged (last and first included), then thinned at 5 degrees in one pass.
+THINNED_RING_CTE = f"""
+rep AS (
+  SELECT region_id, idx, lat, lon,
+    lag(lat) OVER (PARTITION BY region_id ORDER BY idx) AS p_lat,
+    lag(lon) OVER (PARTITION BY region_id ORDER BY idx) AS p_lon
+  FROM ring_verts),
+merged AS (
+  SELECT region_id, idx, lat, lon,
+    row_number() OVER (PARTITION BY region_id ORDER BY idx) - 1 AS k,
+    count(*) OVER (PARTITION BY region_id) AS n,
+    first_value(lat) OVER (PARTITION BY region_id ORDER BY idx) AS f_lat,
+    first_value(lon) OVER (PARTITION BY region_id ORDER BY idx) AS f_lon
+  FROM rep WHERE p_lat IS NULL OR NOT (lat = p_lat AND lon = p_lon)),
+col AS (
+  SELECT region_id, k, lat, lon FROM merged WHERE NOT (n > 1 AND k = n - 1 AND lat = f_lat AND lon = f_lon)),
+col_n AS (SELECT region_id, count(*) AS m FROM col GROUP BY region_id),
+nb AS (
+  SELECT c.region_id, c.k, c.lat AS v_lat, c.lon AS v_lon, u.lat AS u_lat, u.lon AS u_lon, w.lat AS w_lat, w.lon AS w_lon
+  FROM col c JOIN col_n s USING (region_id)
+  JOIN col u ON u.region_id = c.region_id AND u.k = (c.k + s.m - 1) % s.m
+  JOIN col w ON w.region_id = c.region_id AND w.k = (c.k + 1) % s.m),
+turns AS (
+  SELECT region_id, k, v_lat, v_lon, abs({_slope("u", "v")} - {_slope("v", "w")}) AS d FROM nb),
+flags AS (
+  SELECT region_id, k, v_lat AS lat, v_lon AS lon, coalesce(least(d, 180.0 - d) >= 5.0, false) AS keep FROM turns),
+kept AS (
+  SELECT region_id, count(*) FILTER (WHERE keep) AS n_kept,
+    list({{'lat': lat, 'lon': lon}} ORDER BY k = 0, k) FILTER (WHERE keep) AS thinned,
+    list({{'lat': lat, 'lon': lon}} ORDER BY k) AS collapsed
+  FROM flags GROUP BY region_id)"""
+
+THINNED_RINGS_SQL = _with(CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE, THINNED_RING_CTE) + """
+SELECT k.region_id, CASE WHEN n_kept >= 3 THEN thinned ELSE collapsed END AS ring,
+  CAST(s.n AS INTEGER) AS n_in, CAST(CASE WHEN n_kept >= 3 THEN n_kept ELSE len(collapsed) END AS INTEGER) AS n_out
+FROM kept k JOIN ring_sizes s USING (region_id)"""

@@ -32,6 +32,7 @@ CASES = [
     (R.relation_lines, Q.REGION_LINES_SQL),
     (R.concat_ring, Q.CONCAT_RING_SQL),
     (R.angular_order, Q.ANGULAR_ORDER_SQL),
+    (R.simplify_rings, Q.THINNED_RINGS_SQL),
 ]
 
 
