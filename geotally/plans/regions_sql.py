@@ -276,3 +276,64 @@ THINNED_RINGS_SQL = _with(CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_
 SELECT k.region_id, CASE WHEN n_kept >= 3 THEN thinned ELSE collapsed END AS ring,
   CAST(s.n AS INTEGER) AS n_in, CAST(CASE WHEN n_kept >= 3 THEN n_kept ELSE len(collapsed) END AS INTEGER) AS n_out
 FROM kept k JOIN ring_sizes s USING (region_id)"""
+
+# Documented points inside each concatenated ring and inside its thinned ring, with both ranks.
+THINNING_DRIFT_SQL = _with(
+    CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE, THINNED_RING_CTE, DOCUMENTED_POINTS_CTE, INSIDE_CTE
+) + """
+, thin_ring AS (SELECT region_id, CASE WHEN n_kept >= 3 THEN thinned ELSE collapsed END AS ring FROM kept),
+thin_verts AS (
+  SELECT region_id, unnest(ring) AS v, generate_subscripts(ring, 1) - 1 AS i, len(ring) AS m FROM thin_ring),
+thin_edges AS (
+  SELECT a.region_id, a.v.lat AS a_lat, a.v.lon AS a_lon, b.v.lat AS b_lat, b.v.lon AS b_lon
+  FROM thin_verts a JOIN thin_verts b ON b.region_id = a.region_id AND b.i = (a.i + 1) % a.m),
+inside_thin AS (
+  SELECT p.point_id, e.region_id
+  FROM pts p JOIN thin_edges e
+    ON least(e.a_lon, e.b_lon) <= p.lon AND p.lon < greatest(e.a_lon, e.b_lon)
+  WHERE (p.lon - e.a_lon) * (e.b_lat - e.a_lat) / (e.b_lon - e.a_lon) + e.a_lat < p.lat
+  GROUP BY p.point_id, e.region_id
+  HAVING count(*) % 2 = 1),
+raw_counts AS (SELECT region_id, count(DISTINCT point_id) AS raw FROM inside GROUP BY region_id),
+thin_counts AS (SELECT region_id, count(DISTINCT point_id) AS thinned FROM inside_thin GROUP BY region_id),
+both_counts AS (
+  SELECT coalesce(r.region_id, t.region_id) AS region_id, coalesce(r.raw, 0) AS raw, coalesce(t.thinned, 0) AS thinned
+  FROM raw_counts r FULL OUTER JOIN thin_counts t ON t.region_id = r.region_id)
+SELECT region_id, CAST(raw AS BIGINT) AS raw, CAST(thinned AS BIGINT) AS thinned,
+  CASE WHEN raw > 0 THEN CAST(rank() OVER (PARTITION BY raw > 0 ORDER BY raw DESC, region_id) AS INTEGER) END AS rank_raw,
+  CASE WHEN thinned > 0 THEN CAST(rank() OVER (PARTITION BY thinned > 0 ORDER BY thinned DESC, region_id) AS INTEGER) END
+    AS rank_thinned
+FROM both_counts WHERE raw > 0 OR thinned > 0"""
+
+# Top 25 names by literal points inside the concatenated rings thinned at 5 degrees with repeats kept.
+RAW_THINNED_NAME_TOP25_SQL = _with(
+    CURRENT_ENTITIES_CTE, LEVEL8_REGIONS_CTE, CONCAT_RING_CTE, LITERAL_POINTS_CTE
+) + f"""
+, nb AS (
+  SELECT c.region_id, c.idx AS k, c.lat AS v_lat, c.lon AS v_lon, u.lat AS u_lat, u.lon AS u_lon, w.lat AS w_lat, w.lon AS w_lon
+  FROM ring_verts c JOIN ring_sizes s USING (region_id)
+  JOIN ring_verts u ON u.region_id = c.region_id AND u.idx = (c.idx + s.n - 1) % s.n
+  JOIN ring_verts w ON w.region_id = c.region_id AND w.idx = (c.idx + 1) % s.n),
+turns AS (
+  SELECT region_id, k, v_lat, v_lon, abs({_slope("u", "v")} - {_slope("v", "w")}) AS d FROM nb),
+kept AS (
+  SELECT region_id, row_number() OVER (PARTITION BY region_id ORDER BY k = 0, k) - 1 AS i, v_lat AS lat, v_lon AS lon
+  FROM turns WHERE coalesce(least(d, 180.0 - d) >= 5.0, false)),
+kept_n AS (SELECT region_id, count(*) AS m FROM kept GROUP BY region_id),
+thin_edges AS (
+  SELECT a.region_id, a.lat AS a_lat, a.lon AS a_lon, b.lat AS b_lat, b.lon AS b_lon
+  FROM kept a JOIN kept_n s USING (region_id)
+  JOIN kept b ON b.region_id = a.region_id AND b.i = (a.i + 1) % s.m),
+inside_thin AS (
+  SELECT p.point_id, e.region_id
+  FROM pts p JOIN thin_edges e
+    ON least(e.a_lon, e.b_lon) <= p.lon AND p.lon < greatest(e.a_lon, e.b_lon)
+  WHERE (p.lon - e.a_lon) * (e.b_lat - e.a_lat) / (e.b_lon - e.a_lon) + e.a_lat < p.lat
+  GROUP BY p.point_id, e.region_id
+  HAVING count(*) % 2 = 1)
+SELECT r.name, count(*) AS count
+FROM inside_thin i JOIN regions r USING (region_id)
+WHERE r.name IS NOT NULL
+GROUP BY r.name
+ORDER BY count DESC, r.name
+LIMIT 25"""

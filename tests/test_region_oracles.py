@@ -33,6 +33,8 @@ CASES = [
     (R.concat_ring, Q.CONCAT_RING_SQL),
     (R.angular_order, Q.ANGULAR_ORDER_SQL),
     (R.simplify_rings, Q.THINNED_RINGS_SQL),
+    (R.simplification_drift, Q.THINNING_DRIFT_SQL),
+    (R.count_by_polygon_simplified, Q.RAW_THINNED_NAME_TOP25_SQL),
 ]
 
 
