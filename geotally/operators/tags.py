@@ -20,7 +20,7 @@ DOCUMENTED: list[Rule] = [
     ("microbrewery", "yes"),
     ("brewery", None),
 ]
-# The rules as the original program tests them: a misspelt key and a literal asterisk.
+# The literal preset, kept for comparison with older counts: a misspelt key and a literal asterisk.
 LITERAL: list[Rule] = [
     ("craft", "brewery"),
     ("industrial", "brewery"),

@@ -50,7 +50,7 @@ def match_tags_documented(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def match_tags_literal(spark: SparkSession, tables: str) -> DataFrame:
-    """Current entities matching the rules exactly as the original program tests them."""
+    """Current entities matching the literal preset: the rules with a misspelt key and a literal asterisk, kept for comparison with older counts."""
     return osm.matching_entities(_entities(spark, tables), "literal")
 
 
@@ -202,7 +202,7 @@ def count_by_polygon_by_name(spark: SparkSession, tables: str, level: int = 8, k
 def count_by_polygon_simplified(
     spark: SparkSession, tables: str, degrees: float = 5.0, level: int = 8, k: int = 25
 ) -> DataFrame:
-    """The original default run: literal rules, concatenated rings thinned without collapsing, by name."""
+    """The simple default ranking: literal rules, concatenated rings thinned without collapsing, counts merged by name."""
     ent = _entities(spark, tables)
     names = osm.admin_boundaries(ent, level).select("region_id", "name")
     m = matches(ent, "literal", level, "concat", degrees=degrees, collapse=False)
