@@ -155,12 +155,14 @@ def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
     ]
     rings, discarded = _walk_rings(lines)
     areas = [abs(_signed_area(la, lo)) for la, lo in rings]
+    # Bounding boxes: a ring can only lie inside a ring whose box meets its own.
+    boxes = [(la.min(), la.max(), lo.min(), lo.max()) for la, lo in rings]
     depth = [0] * len(rings)
     parent: list[int | None] = [None] * len(rings)
     for r, (la, lo) in enumerate(rings):
         containers = []
         for s, (sla, slo) in enumerate(rings):
-            if s == r:
+            if s == r or not _boxes_meet(boxes[r], boxes[s]):
                 continue
             shared = set(zip(sla.tolist(), slo.tolist()))
             probe = next(((a, b) for a, b in zip(la.tolist(), lo.tolist()) if (a, b) not in shared), None)
@@ -174,7 +176,7 @@ def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
     holes_of: dict[int, list[int]] = defaultdict(list)
     for r in range(len(rings)):
         if is_hole[r]:
-            cands = [s for s in shells if s != r and _contains_ring(canon[s], canon[r])]
+            cands = [s for s in shells if s != r and _boxes_meet(boxes[s], boxes[r]) and _contains_ring(canon[s], canon[r])]
             if cands:
                 holes_of[min(cands, key=lambda s: areas[s])].append(r)
             elif parent[r] is not None:
@@ -205,6 +207,11 @@ def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _boxes_meet(a: tuple, b: tuple) -> bool:
+    """Whether two (min_lat, max_lat, min_lon, max_lon) boxes overlap or touch."""
+    return a[0] <= b[1] and b[0] <= a[1] and a[2] <= b[3] and b[2] <= a[3]
+
+
 def _contains_ring(outer: tuple[np.ndarray, np.ndarray], inner: tuple[np.ndarray, np.ndarray]) -> bool:
     shared = set(zip(outer[0].tolist(), outer[1].tolist()))
     probe = next(((a, b) for a, b in zip(inner[0].tolist(), inner[1].tolist()) if (a, b) not in shared), None)
