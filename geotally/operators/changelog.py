@@ -92,3 +92,29 @@ def late_checkins(checkins: DataFrame, lateness_ms: int = 600_000, bucket_ms: in
     prior = F.greatest(F.col("_prev"), F.col("_in"))
     late = scanned.where(F.col("event_ms") < prior - lateness_ms)
     return late.select("partition", "offset", "city_id", "event_ms", (prior - F.col("event_ms")).alias("lag_ms"))
+
+
+def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Per city: the longest stretch at count 0 between two check-ins, when it began, and how many there were.
+
+    A stretch starts at an update that brings the count to 0 and ends at the
+    city's next update (always a check-in).  The next update is found in two
+    levels, like the running total: within each (city, time range) by an
+    ordered window, and for a range's last update from the first update of the
+    city's next non-empty range (one row per range).  Cities whose count never
+    returns to 0 before a later check-in are absent.
+    """
+    b = changelog.withColumn("_b", F.floor(F.col("time_ms") / bucket_ms))
+    within = Window.partitionBy("city_id", "_b").orderBy("time_ms", "delta")
+    firsts = b.groupBy("city_id", "_b").agg(F.min("time_ms").alias("_first"))
+    after = Window.partitionBy("city_id").orderBy("_b")
+    nexts = firsts.select("city_id", "_b", F.lead("_first").over(after).alias("_next_first"))
+    nxt = b.withColumn("_next", F.lead("time_ms").over(within))
+    ends = nxt.where(F.col("count") == 0).join(nexts, ["city_id", "_b"])
+    gaps = ends.select(
+        "city_id", F.col("time_ms").alias("start_ms"), (F.coalesce("_next", "_next_first") - F.col("time_ms")).alias("gap_ms")
+    ).where(F.col("gap_ms").isNotNull())
+    best = F.min_by(F.struct("gap_ms", "start_ms"), F.struct(-F.col("gap_ms"), F.col("start_ms")))
+    return gaps.groupBy("city_id").agg(best.alias("_g"), F.count("*").alias("stretches")).select(
+        "city_id", F.col("_g.gap_ms").alias("longest_gap_ms"), F.col("_g.start_ms").alias("start_ms"), "stretches"
+    )

@@ -128,3 +128,8 @@ def style_mix_per_city(spark: SparkSession, tables: str) -> DataFrame:
     total = F.sum("checkins").over(Window.partitionBy("city_id"))
     out = per.select("city_id", "style", "checkins", (F.col("checkins") / total).alias("share"))
     return out.orderBy("city_id", F.col("checkins").desc(), "style")
+
+
+def checkin_session_gaps(spark: SparkSession, tables: str, window_ms: int = C.WINDOW_MS) -> DataFrame:
+    """Per city, the longest quiet stretch of the trailing-window count: at 0 from one check-in's expiry to the next."""
+    return C.quiet_stretches(C.count_changelog(accepted(spark, tables), window_ms))

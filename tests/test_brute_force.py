@@ -201,3 +201,37 @@ def test_style_mix_per_city_brute_force(spark, which):
     for k, n in per.items():
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(n / totals[k[0]], rel=1e-12)
+
+
+def brute_quiet_stretches(rows):
+    by_city: dict[int, list] = {}
+    for r in rows:
+        by_city.setdefault(r["city_id"], []).append((r["time_ms"], r["delta"], r["count"]))
+    out = {}
+    for city, ups in by_city.items():
+        ups.sort()
+        gaps = [(ups[i + 1][0] - t, t) for i, (t, _, c) in enumerate(ups[:-1]) if c == 0]
+        if gaps:
+            g, start = min(gaps, key=lambda x: (-x[0], x[1]))
+            out[city] = (g, start, len(gaps))
+    return out
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 7_000, 60_000, 10**15])
+def test_quiet_stretches_any_range_width(spark, bucket_ms):
+    from geotally.operators import changelog
+
+    times = [i * 7_919 % 5_000_000 for i in range(800)] + [100, 100, 100, 20_100]
+    df = spark.createDataFrame([(i % 4, t) for i, t in enumerate(times)], "city_id long, event_ms long")
+    cl = changelog.count_changelog(df, 20_000)
+    got = {r["city_id"]: (r["longest_gap_ms"], r["start_ms"], r["stretches"]) for r in changelog.quiet_stretches(cl, bucket_ms).collect()}
+    assert got == brute_quiet_stretches(cl.collect())
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_checkin_session_gaps_on_tables(spark, which):
+    from geotally.plans import checkins as K
+
+    tables = os.path.join(data_root(), which)
+    got = {r["city_id"]: (r["longest_gap_ms"], r["start_ms"], r["stretches"]) for r in K.checkin_session_gaps(spark, tables).collect()}
+    assert got == brute_quiet_stretches(K.count_changelog(spark, tables).collect())
