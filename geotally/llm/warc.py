@@ -125,7 +125,7 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
             return
         path = f"{folder}/pages-{uuid.uuid4().hex}.warc.zst"  # a repeated attempt writes another file, and one is listed
         store, place = fs.FileSystem.from_uri(path)
-        with store.open_output_stream(place) as out:
+        with store.open_output_stream(place, compression=None) as out:
             n = write_records(_with(first, records), out)
         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([n], pa.int64())], ["path", "records"])
 
