@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -98,6 +99,19 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     return found
 
 
+@lru_cache(maxsize=1)
+def word_codes(lines: bytes, known_words: int) -> BoundedCache:
+    """By word: its decimal ids, their number, and the bytes they decode to; a worker keeps them from task to task."""
+    ranks = read_ranks(lines)
+    bytes_of = {rank: token for token, rank in ranks.items()}
+
+    def work(words: list[str]) -> Iterator[tuple[str, int, bytes]]:
+        for ids in replay_merges([w.encode() for w in words], ranks):
+            yield ",".join(map(str, ids)), len(ids), b"".join([bytes_of[i] for i in ids])
+
+    return BoundedCache(work, known_words)
+
+
 def bpe_round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", known_words: int = 300_000) -> DataFrame:
     """Encode every whole text and decode its ids again.
 
@@ -109,15 +123,7 @@ def bpe_round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         file = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(file.value)
-        bytes_of = {rank: token for token, rank in ranks.items()}
-        split = regex.compile(SPLIT_PATTERN).findall
-
-        def work(words: list[str]) -> Iterator[tuple[str, int, bytes]]:
-            for ids in replay_merges([w.encode() for w in words], ranks):
-                yield ",".join(map(str, ids)), len(ids), b"".join([bytes_of[i] for i in ids])
-
-        cache = BoundedCache(work, known_words)
+        split, cache = regex.compile(SPLIT_PATTERN).findall, word_codes(file.value, known_words)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             rows = []

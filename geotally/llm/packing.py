@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,17 @@ from geotally.llm.common import WHITE_SPACE, BoundedCache, slices, stored
 BETWEEN_SPACES = re.compile(f"[^{WHITE_SPACE}]+")
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_col: str, text_col: str, known_words: int = 600_000) -> DataFrame:
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str, known_words: int) -> BoundedCache:
+    """The ids of words as 32-bit numbers; a worker keeps them from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return BoundedCache(lambda words: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)], known_words)
+
+
+def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_col: str, text_col: str, known_words: int = 1_200_000) -> DataFrame:
     """Tokenize every whole text, close it with ``end_id`` and cut what is longer than ``length`` tokens.
 
     The vocabulary must drop white space, so that words between white space are encoded independently.  Returns per
@@ -41,16 +52,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, id_
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def work(words: list[str]) -> Iterator[bytes]:
-            for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
-
-        cache, end, step = BoundedCache(work, known_words), array("I", [end_id]).tobytes(), 4 * length
+        cache, end, step = word_ids(content.value, known_words), array("I", [end_id]).tobytes(), 4 * length
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             rows, piece, start, size, crc = [], [], [], [], []

@@ -14,6 +14,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,16 @@ BETWEEN_STABLE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+
 STABLE = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
 
 
+@lru_cache(maxsize=1)
+def word_counts(vocabulary: str, known_words: int) -> tuple[Tokenizer, BoundedCache]:
+    """The tokenizer, and the token counts of words; a worker keeps both from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, BoundedCache(lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)), known_words)
+
+
 def spliced_count(text: str, tokenizer: Tokenizer, chunk: int, overlap: int) -> int:
     """Tokens of ``text``, encoded in chunks of about ``chunk`` characters that overlap by ``overlap`` or more.
 
@@ -80,11 +91,7 @@ def count_tokens(
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = BoundedCache(lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)), known_words)
+        tokenizer, cache = word_counts(content.value, known_words)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             counts = []
