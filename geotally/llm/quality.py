@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 #: Characters that make up markup, tables and decoration rather than prose.
 SYMBOLS = "#*$%&|<>"
+PRIOR = 3.0
 
 
 def words_of(text: Column) -> Column:
@@ -32,7 +33,8 @@ def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, buckets: int, tru
     """One row with ``ratios``: the log ratio of target and corpus of each bucket.
 
     The corpus is every row of ``docs``.  The target is the texts of up to ``trusted_docs`` ids of ``trusted``, the
-    first by a hash of the id.  Buckets that the target lacks get the corpus's share of a prior worth 1% of its n-grams.
+    first by a hash of the id.  ``PRIOR`` n-grams as the corpus predicts them are added to each bucket, so that a rare
+    word that a small target happens to lack says little.
     """
     chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(trusted_docs)
     rows = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
@@ -47,8 +49,8 @@ def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, buckets: int, tru
     sums = counts.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target")).select(F.struct("n_raw", "n_target")).scalar()
     counts = counts.withColumn("sums", sums)
     share = F.col("raw") / F.col("sums.n_raw")
-    smoothed = (F.col("target") + 0.01 * F.col("sums.n_target") * share) / (1.01 * F.col("sums.n_target"))
-    pairs = counts.select("bucket", F.when(F.col("sums.n_target") > 0, F.ln(smoothed / share)).otherwise(0.0).alias("ratio"))
+    expected = share * F.col("sums.n_target")
+    pairs = counts.select("bucket", F.ln((F.col("target") + PRIOR) / (expected + PRIOR)).alias("ratio"))
     every = counts.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     dense = every.join(pairs, "bucket", "left").select("bucket", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
     return dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))).alias("all")).select(F.col("all.ratio").alias("ratios"))
@@ -87,7 +89,7 @@ def quality_rules(
     text_col: str = "text",
     n: int = 1,
     buckets: int = 65_536,
-    threshold: float = -0.15,
+    threshold: float = -0.25,
     trusted_docs: int = 20_000,
 ) -> DataFrame:
     """Judge every whole text, first by simple rules, then by its likeness to trusted texts.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,8 @@ def fit(rows: list[tuple[set[str], int]], least_docs: int = 4, strength: float =
     rng = np.random.default_rng(3)
 
     def flat(sets: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(k, place[f]) for k, own in enumerate(sets) for f in own if f in place]
-        return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+        own = [np.fromiter((place[f] for f in found if f in place), np.int32) for found in sets]
+        return np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate([np.empty(0, np.int32), *own])
 
     swaps = []
     terms = set(IDENTITY_TERMS)
@@ -100,7 +101,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int, id_col: str, te
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = texts.join(F.broadcast(chosen), "id").select("text", F.col("label").cast("int").alias("label"))
-    return [(set(r["words"].split()), r["label"]) for r in rows.mapInArrow(cut, "words string, label int").toLocalIterator()]
+    return [(set(map(intern, r["words"].split())), r["label"]) for r in rows.mapInArrow(cut, "words string, label int").toLocalIterator()]
 
 
 def score_toxicity(
@@ -110,7 +111,7 @@ def score_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    most: int = 6_000,
+    most: int = 4_000,
     threshold: float = 0.7,
 ) -> DataFrame:
     """Score every whole text for toxicity, after learning from the texts of ``labelled`` that ``labels`` marks 0 or 1.
