@@ -1,7 +1,7 @@
 """JSON field checks on Spark's variant type, evaluated in the JVM.
 
-``try_parse_json`` gives NULL for text that is not exactly one JSON value.  The
-variant keeps the JSON type of every field: integers that fit a long are
+A text counts only if it is exactly one JSON value: ``try_parse_json`` itself
+stops after the first value and ignores what follows.  The variant keeps the JSON type of every field: integers that fit a long are
 ``BIGINT``, other integers and fractions ``DECIMAL``, exponents ``DOUBLE``,
 strings ``STRING`` and a JSON null ``VOID``.  That is enough to tell a JSON
 integer from a quoted number or a fraction without any Python.
@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """The text as a variant, NULL when it does not parse."""
-    return F.try_parse_json(text)
+    """The text as a variant, NULL unless it is one JSON value and nothing else.
+
+    The text is parsed as the first of two array elements.  The second is a hash of the text, so that it only comes
+    out as the second and last element if the text itself is a single value.
+    """
+    seal = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(both, "$[1]", "bigint") == seal) & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

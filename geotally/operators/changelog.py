@@ -113,7 +113,7 @@ def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFra
     ends = nxt.where(F.col("count") == 0).join(nexts, ["city_id", "_b"])
     gaps = ends.select(
         "city_id", F.col("time_ms").alias("start_ms"), (F.coalesce("_next", "_next_first") - F.col("time_ms")).alias("gap_ms")
-    ).where(F.col("gap_ms").isNotNull())
+    ).where(F.col("gap_ms") > 0)
     best = F.min_by(F.struct("gap_ms", "start_ms"), F.struct(-F.col("gap_ms"), F.col("start_ms")))
     return gaps.groupBy("city_id").agg(best.alias("_g"), F.count("*").alias("stretches")).select(
         "city_id", F.col("_g.gap_ms").alias("longest_gap_ms"), F.col("_g.start_ms").alias("start_ms"), "stretches"

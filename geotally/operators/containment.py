@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 TILE_DEG = 0.5
 EDGES_PER_BAND = 8
-MAX_BANDS = 4096
 
 
 def crosses(p_lat: Column, p_lon: Column, a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column) -> Column:
@@ -48,7 +47,7 @@ def banded_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.greatest(F.max("a_lon"), F.max("b_lon")).alias("max_lon"),
         F.count("*").alias("n_edges"),
     )
-    nb = F.least(F.lit(MAX_BANDS), F.greatest(F.lit(1), F.ceil(F.col("n_edges") / EDGES_PER_BAND))).cast("int")
+    nb = F.greatest(F.lit(1), F.ceil(F.col("n_edges") / EDGES_PER_BAND)).cast("int")
     bounds = bounds.withColumn("n_bands", nb).withColumn(
         "band_w", (F.col("max_lon") - F.col("min_lon")) / F.col("n_bands")
     )

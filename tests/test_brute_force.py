@@ -210,7 +210,7 @@ def brute_quiet_stretches(rows):
     out = {}
     for city, ups in by_city.items():
         ups.sort()
-        gaps = [(ups[i + 1][0] - t, t) for i, (t, _, c) in enumerate(ups[:-1]) if c == 0]
+        gaps = [(ups[i + 1][0] - t, t) for i, (t, _, c) in enumerate(ups[:-1]) if c == 0 and ups[i + 1][0] > t]
         if gaps:
             g, start = min(gaps, key=lambda x: (-x[0], x[1]))
             out[city] = (g, start, len(gaps))

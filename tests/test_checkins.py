@@ -155,3 +155,13 @@ def test_snapshot_stream_equals_batch(spark, tmp_path):
     _land(spark, vals[30:], landing, 2)
     got = snapshot.run_latest_counts(spark, landing, work, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in got.collect()) == expect
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    """Made-up records: one object alone is valid, anything beside it is not."""
+    from geotally.functions import json_fields
+
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', "", None, '{"a": ']
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    found = rows.select("k", json_fields.is_object(json_fields.parse(rows.t)).alias("ok")).collect()
+    assert {r.k for r in found if r.ok} == {0, 1}
