@@ -105,7 +105,7 @@ def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFra
     returns to 0 before a later check-in are absent.
     """
     b = changelog.withColumn("_b", F.floor(F.col("time_ms") / bucket_ms))
-    within = Window.partitionBy("city_id", "_b").orderBy("time_ms", "delta")
+    within = Window.partitionBy("city_id", "_b").orderBy("time_ms", "delta", F.col("count") * F.col("delta"))
     firsts = b.groupBy("city_id", "_b").agg(F.min("time_ms").alias("_first"))
     after = Window.partitionBy("city_id").orderBy("_b")
     nexts = firsts.select("city_id", "_b", F.lead("_first").over(after).alias("_next_first"))

@@ -209,7 +209,7 @@ def brute_quiet_stretches(rows):
         by_city.setdefault(r["city_id"], []).append((r["time_ms"], r["delta"], r["count"]))
     out = {}
     for city, ups in by_city.items():
-        ups.sort()
+        ups.sort(key=lambda u: (u[0], u[1], u[1] * u[2]))  # equal removals in order of falling count
         gaps = [(ups[i + 1][0] - t, t) for i, (t, _, c) in enumerate(ups[:-1]) if c == 0 and ups[i + 1][0] > t]
         if gaps:
             g, start = min(gaps, key=lambda x: (-x[0], x[1]))
