@@ -184,7 +184,8 @@ def near_duplicates(
     with A-Z in lower case; a text with fewer words has them all as one shingle.  A null text, or one without words, is
     linked with nothing.  Rows with the same id count as one document; a row without an id stays alone, and is kept.
 
-    With ``k`` retained values a link is missed with a probability below one in a million, and far less for copies.
+    With 48 retained values a link right at the threshold is missed about once in a million at 0.85 and once in 50,000 at
+    0.8; closer texts are missed far less often.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = stored(sketches(texts, shingle, k), spark, "sketches")
