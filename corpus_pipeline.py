@@ -28,9 +28,14 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules.
+
+    The verdicts are stored before they are filtered: Spark would otherwise move the filter below the rules and work out
+    each of their nested expressions many times.
+    """
     trusted = spark.read.parquet(table_path(sf_dir, "labels")).where("quality = 1")
-    return without(docs, quality_rules(docs, trusted).where("not kept"))
+    verdicts = stored(quality_rules(docs, trusted).select("doc_id", "kept"), spark, "verdicts")
+    return without(docs, verdicts.where("not kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

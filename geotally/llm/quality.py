@@ -99,7 +99,8 @@ def quality_rules(
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words inside windows of three
     words that the text holds twice or more), ``base_failed`` (under 50 words, or over half of them repeated),
     ``score`` (mean log ratio over the text's n-grams, 0 without any) and ``kept``.  A null or empty text has no words
-    and fails.  Without trusted texts every score is 0, so that only the simple rules decide.
+    and fails.  Without trusted texts every score is 0, so that only the simple rules decide.  Write the result before
+    you filter by it, since a filter directly on it repeats the rules' nested expressions.
     """
     ratios = n_gram_ratios(docs, trusted, n, buckets, trusted_docs, id_col, text_col)
     text = F.coalesce("text", F.lit(""))
