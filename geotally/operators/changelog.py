@@ -13,7 +13,7 @@ runs its own ordered window, offset by the totals of the buckets before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 20_000
@@ -54,8 +54,12 @@ def count_changelog(checkins: DataFrame, window_ms: int = WINDOW_MS, bucket_ms:
 
 def window_counts_at(checkins: DataFrame, at_ms: int, window_ms: int = WINDOW_MS) -> DataFrame:
     """Check-ins per city in ``(at_ms - window_ms, at_ms]``; cities with none are absent."""
-    inside = checkins.where((F.col("event_ms") > at_ms - window_ms) & (F.col("event_ms") <= at_ms))
-    return inside.groupBy("city_id").agg(F.count("*").alias("count"))
+    return checkins.where(in_window(at_ms, window_ms)).groupBy("city_id").agg(F.count("*").alias("count"))
+
+
+def in_window(at_ms: int, window_ms: int = WINDOW_MS) -> Column:
+    """Whether a check-in counts at ``at_ms``."""
+    return (F.col("event_ms") > at_ms - window_ms) & (F.col("event_ms") <= at_ms)
 
 
 def peak_trailing_counts(changelog: DataFrame) -> DataFrame:

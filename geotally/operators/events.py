@@ -17,9 +17,9 @@ EVENT_LONGS = ["timestamp", "city_id"]
 EVENT_STRINGS = ["city_name", "style"]
 UPDATE_LONGS = ["city_id", "count"]
 
-# Instants representable as timestamps (about years 1 to 9999) in milliseconds.
-MAX_EVENT_MS = 253_402_300_799_999
-MIN_EVENT_MS = -62_135_596_800_000
+# The instants a timestamp can hold, in milliseconds: it counts microseconds in 64 bits.
+MAX_EVENT_MS = (2**63 - 1) // 1000
+MIN_EVENT_MS = -MAX_EVENT_MS
 
 
 def _typed(records: DataFrame, longs: list[str], strings: list[str]) -> DataFrame:
@@ -114,15 +114,9 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select("partition", "offset", F.col("city_id").cast("string").alias("key"), body.alias("value"))
 
 
-def filter_allowlist(df: DataFrame, allowed: DataFrame, column: str = "style", broadcast: bool = False) -> DataFrame:
-    """Rows whose ``column`` equals some allowed ``value`` exactly (no trimming or case folding).
-
-    ``broadcast=True`` ships the list to every task; use it only for a list of
-    checked, bounded size.  Otherwise the join strategy is left to the planner.
-    """
+def filter_allowlist(df: DataFrame, allowed: DataFrame, column: str = "style") -> DataFrame:
+    """Rows whose ``column`` equals some allowed ``value`` exactly (no trimming or case folding)."""
     side = allowed.select(F.col("value").alias("_allowed")).distinct()
-    if broadcast:
-        side = F.broadcast(side)
     return df.join(side, F.col(column) == F.col("_allowed"), "left_semi")
 
 
@@ -133,13 +127,15 @@ def dedupe_retries(df: DataFrame) -> DataFrame:
     return df.groupBy("key", "value").agg(first.alias("_r")).select("key", "value", "_r.*")
 
 
-def accepted_checkins(records: DataFrame, allowed: DataFrame, broadcast: bool = False) -> DataFrame:
+def accepted_checkins(records: DataFrame, allowed: DataFrame, inside: Column | None = None) -> DataFrame:
     """Decoded check-ins on the allow-list, each retried record counted once.
 
+    ``inside`` is a condition on decoded fields.  Retries share these, so it is
+    applied before they are matched, and only what it keeps is shuffled.
     Output columns: ``key, value, partition, offset, ts, event_ms, event_time, city_id, city_name, style``.
     """
     c = classify_events(records).where(F.col("reason").isNull())
-    kept = filter_allowlist(c, allowed, broadcast=broadcast)
+    kept = filter_allowlist(c if inside is None else c.where(inside), allowed)
     kept = kept.select("key", "value", "partition", "offset", "ts", "event_ms", "event_time", "city_id", "city_name", "style")
     return dedupe_retries(kept)
 

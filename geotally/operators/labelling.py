@@ -103,26 +103,29 @@ def nearest_label(unlabelled: DataFrame, labelled: DataFrame, radius: float = 0.
     return points.join(resolved, ["lat", "lon"]).select("point_id", "label", "neighbour_id", "distance")
 
 
-def nearest_centroid(
-    unlabelled: DataFrame, centroids: DataFrame, base: float = 0.05, levels: int = 16
-) -> DataFrame:
+def _placed(df: DataFrame) -> DataFrame:
+    """Rows with a finite position."""
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    return df.where((F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf")))
+
+
+def nearest_centroid(unlabelled: DataFrame, centroids: DataFrame, base: float = 0.05) -> DataFrame:
     """``point_id, label, distance`` of the nearest centroid (ties by label) for every point.
 
     ``centroids``: ``label, lat, lon``.  Each level's resolved points and the
     points still pending are checkpointed (to the session's checkpoint folder),
-    so a level never recomputes the ones before it; the loop stops as soon as
-    no point is pending.  A tile side of 512 degrees covers the whole plane,
-    so with at least one centroid every point resolves by then.
+    so a level never recomputes the ones before it.  Tiles double in size until
+    no point is pending, however far the nearest centroid is.  Points without
+    an id, and points and centroids without a finite position, take no part.
     """
-    cen_all = centroids.select("label", "lat", "lon").checkpoint()
-    pending = unlabelled.select("point_id", "lat", "lon").checkpoint()
+    cen_all = _placed(centroids.select("label", "lat", "lon")).checkpoint()
+    pending = _placed(unlabelled.select("point_id", "lat", "lon").where("point_id is not null")).checkpoint()
+    none = pending.select("point_id", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("distance")).limit(0)
     found: list[DataFrame] = []
     if cen_all.isEmpty():
-        return pending.select("point_id", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("distance")).limit(0)
-    for level in range(levels):
-        if pending.isEmpty():
-            break
-        size = base * (2**level)
+        return none
+    size = base
+    while not pending.isEmpty():
         cen = _spread(cen_all, size).select("label", F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"), "ti", "tj")
         pts = pending.select("point_id", "lat", "lon", _tile(F.col("lat"), size).alias("ti"), _tile(F.col("lon"), size).alias("tj"))
         pairs = pts.join(cen, ["ti", "tj"]).withColumn(
@@ -131,9 +134,12 @@ def nearest_centroid(
         best = pairs.groupBy("point_id").agg(
             F.min_by(F.struct("label", "distance"), F.struct("distance", "label")).alias("_b")
         ).select("point_id", "_b.label", "_b.distance")
-        done = (best if level == levels - 1 else best.where(F.col("distance") <= size)).checkpoint()
+        done = best.where(F.col("distance") <= size).checkpoint()
         found.append(done)
         pending = pending.join(done.select("point_id"), "point_id", "left_anti").checkpoint()
+        size *= 2
+    if not found:
+        return none
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -77,7 +77,8 @@ def window_counts_at(
     spark: SparkSession, tables: str, at_ms: int = DEFAULT_AT_MS, window_ms: int = C.WINDOW_MS
 ) -> DataFrame:
     """Check-ins per city in the window ending at one instant."""
-    return C.window_counts_at(accepted(spark, tables), at_ms, window_ms)
+    inside = E.accepted_checkins(_checkin_records(spark, tables), _allowed(spark, tables), C.in_window(at_ms, window_ms))
+    return C.window_counts_at(inside, at_ms, window_ms)
 
 
 def peak_trailing_counts(spark: SparkSession, tables: str, window_ms: int = C.WINDOW_MS) -> DataFrame:

@@ -235,3 +235,13 @@ def test_checkin_session_gaps_on_tables(spark, which):
     tables = os.path.join(data_root(), which)
     got = {r["city_id"]: (r["longest_gap_ms"], r["start_ms"], r["stretches"]) for r in K.checkin_session_gaps(spark, tables).collect()}
     assert got == brute_quiet_stretches(K.count_changelog(spark, tables).collect())
+
+
+def test_nearest_centroid_far_away(spark):
+    # Made-up points: one far from the only centroid, one without a position.
+    shared_dir(spark)
+    points = spark.createDataFrame([(1, 0.0, 179.0), (2, None, 4.0)], "point_id long, lat double, lon double")
+    centroids = spark.createDataFrame([("A", 0.0, 0.0)], "label string, lat double, lon double")
+    got = labelling.nearest_centroid(points, centroids, base=0.001).collect()
+    assert [tuple(r) for r in got] == [(1, "A", 179.0)]
+    assert labelling.nearest_centroid(points.limit(0), centroids).count() == 0

@@ -165,3 +165,29 @@ def test_text_after_a_json_value_is_malformed(spark):
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
     found = rows.select("k", json_fields.is_object(json_fields.parse(rows.t)).alias("ok")).collect()
     assert {r.k for r in found if r.ok} == {0, 1}
+
+
+def test_event_time_after_the_year_9999(spark):
+    # Made-up check-ins: one in the year 10000, one beyond what a timestamp can hold.
+    rows = [
+        (0, n, None, "1", f'{{"timestamp": {ms}, "city_id": 1, "city_name": "A", "style": "IPA"}}')
+        for n, ms in enumerate([253_402_300_800_000, 2**63 - 1])
+    ]
+    got = events.decode_events(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("offset")
+    assert [r[0] for r in got.selectExpr("unix_millis(event_time)").collect()] == [253_402_300_800_000, None]
+
+
+def test_live_allowlist_is_fixed_at_start(spark, tmp_path):
+    source = str(tmp_path / "styles")
+    spark.createDataFrame([("IPA",), ("IPA",)], "value string").write.parquet(source)
+    kept = live.fixed_allowlist(spark, spark.read.parquet(source), str(tmp_path / "work"))
+    spark.createDataFrame([("Stout",)], "value string").write.mode("append").parquet(source)
+    assert [r["value"] for r in kept.collect()] == ["IPA"]
+
+
+def test_wall_clock_limit_is_an_error(spark, tmp_path):
+    source = str(tmp_path / "topic")
+    spark.createDataFrame([], TOPIC_RECORD).write.parquet(source)
+    allowed = spark.createDataFrame([("IPA",)], "value string")
+    with pytest.raises(TimeoutError):
+        live.run_wall_clock_counts(spark, source, allowed, str(tmp_path / "work"), limit_s=1)
