@@ -33,33 +33,81 @@ BOILERPLATE = re.compile(
     r"comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|breadcrumbs?|pagination|pager|login|signup|search|toolbar|widget|copyright|legal)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Parts of a page whose text can be longer than its article.
+LONG_PARTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond|related|cookies?|consent)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell a topic or what a layout has or lacks, not what the element is: ``category-social``, ``no-sidebar``.
+ASIDES = re.compile(r"(?<![^\s_-])(?:category|tag|no|has|with|without)[_-]\S*|\S+[_-](?:open|closed|enabled|disabled)(?!\S)", re.IGNORECASE)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\shidden(?:[\s=>]|$)|display\s*:\s*none", re.IGNORECASE)
 
 
-def weight(tag: str, attributes: str) -> int:
-    """What an opening tag says about the text inside it."""
+def weight(tag: str, attributes: str) -> tuple[int, int, bool]:
+    """What an opening tag says about the text inside it: for sure, unless it wraps the page's text, and if a part so named may be long."""
     said = ELEMENTS.get(tag, 0)
-    if attributes and tag not in ("html", "body"):
-        names = " ".join("".join(found) for found in NAMES.findall(attributes))
-        if BOILERPLATE.search(names) or HIDDEN.search(attributes):
-            said -= 20
-        elif CONTENT.search(names) and said >= 0:
-            said += 3
-    return said
+    if tag == "form":  # some sites put the whole page into one
+        return 0, said, False
+    if not attributes or tag in ("html", "body"):
+        return said, 0, False
+    if HIDDEN.search(attributes):
+        return said - 20, 0, False
+    names = ASIDES.sub("", " ".join("".join(found) for found in NAMES.findall(attributes)))
+    if BOILERPLATE.search(names):
+        long = LONG_PARTS.search(names) is not None
+        return said, -3 if tag in ("article", "main") and not long else -20, long
+    return said + 3 * (said >= 0 and CONTENT.search(names) is not None), 0, False
+
+
+class Elements:
+    """The elements of a page in order of their opening tags; the first is the page itself."""
+
+    def __init__(self):
+        self.above, self.sure, self.unless_wrapper, self.long, self.story = [0], [0], [0], [False], [False]
+
+    def add(self, above: int, tag: str, attributes: str) -> int:
+        """Note an element inside the element ``above`` and return its number."""
+        sure, unless_wrapper, long = weight(tag, attributes)
+        self.above.append(above)
+        self.sure.append(self.sure[above] + sure)
+        self.unless_wrapper.append(unless_wrapper)
+        self.long.append(long)
+        self.story.append(self.story[above] or tag in ("article", "main"))
+        return len(self.above) - 1
+
+    def weights(self, texts: list[tuple[int, int]]) -> list[int]:
+        """What all elements around it say about the text of each element, given the element and length of each text.
+
+        A name like ``sidebar-left`` on an element that holds most of the page's text tells of the layout, so it doesn't
+        count there.  Text in ``article`` and ``main`` is what matters, if there is any.  Comments and notices may be
+        longer than the article, so they only pass if they hold all of it.
+        """
+        if any(self.unless_wrapper):
+            told = [(k, n) for k, n in texts if self.sure[k] >= 0]
+            told = [(k, n) for k, n in told if self.story[k]] or told
+            held = [0] * len(self.above)
+            for k, n in told:
+                held[k] += n
+            for k in range(len(held) - 1, 0, -1):
+                held[self.above[k]] += held[k]
+        total = [0] * len(self.above)
+        for k in range(1, len(total)):
+            own = self.unless_wrapper[k]
+            if own and (held[k] == held[0] > 0 if self.long[k] else 2 * held[k] > held[0]):
+                own = 0
+            total[k] = total[self.above[k]] + own
+        return [sure + own for sure, own in zip(self.sure, total, strict=True)]
 
 
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     """The text blocks of a page in order: text, weight of the elements around it, characters in links, parent, depth."""
-    found, open_, parts, linked, in_link, made = [], [("", 0, 0)], [], 0, 0, 0
+    found, open_, parts, linked, in_link, elements = [], [("", 0)], [], 0, 0, Elements()
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
             inner = open_[-1] if open_[-1][0] != "p" or len(open_) == 1 else open_[-2]  # paragraphs of one parent are siblings
-            found.append((text, open_[-1][1], min(linked, len(text)), inner[2], len(open_)))
+            found.append((text, open_[-1][1], min(linked, len(text)), inner[1], len(open_)))
         parts, linked = [], 0
 
     at = 0
@@ -88,11 +136,11 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             if open_[-1][0] == "p" or open_[-1][0] == tag == "li":
                 open_.pop()
             if tag not in VOID and not match[4].endswith("/"):
-                made += 1
-                open_.append((tag, open_[-1][1] + weight(tag, match[4]), made))
+                open_.append((tag, elements.add(open_[-1][1], tag, match[4])))
     parts.append(html[at:])
     close()
-    return found
+    weights = elements.weights([(element, len(text)) for text, element, _, _, _ in found])
+    return [(text, weights[element], *rest) for text, element, *rest in found]
 
 
 def content_costs(blocks: list[tuple[str, int, int, int, int]]) -> list[float]:

@@ -198,6 +198,41 @@ def test_main_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()} == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+ARTICLE = ["A heading", *(f"Paragraph {k} tells at some length what happened in the town on that day, and who was there to see it." for k in range(4)), "It ended well."]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<article class="post category-social tag-comments">',
+        '<article class="post social">',
+        '<main class="no-sidebar">',
+        '<div class="content with-sidebar">',
+        '<div class="page--has-header comments-open">',
+        '<div id="menu-page"><div class="sidebar-left">',
+        '<div class="comments-page">',
+        '<form id="search-page">',
+    ],
+)
+def test_main_text_in_elements_named_like_boilerplate(opening):
+    """The article stays whatever the element around it is called, and the boilerplate beside and inside it goes."""
+    inside = "".join(f"<p>{line}</p>" for line in ARTICLE)
+    tag = opening[1:].split()[0]
+    page = f"""<body class="has-sidebar"><nav><a href="/">Home</a></nav>{opening}{inside}<div class="share">Tell your friends.</div></{tag}>
+    <footer>All of this text is ours, and nobody else may print it without asking us.</footer>"""
+    assert main_text(page) == "\n".join(ARTICLE)
+
+
+def test_main_text_without_longer_comments():
+    """Comments and notices go even where they are longer than the article."""
+    long = "<p>I disagree with every word of this article, and so does everyone I know.</p>" * 20
+    inside = "".join(f"<p>{line}</p>" for line in ARTICLE)
+    for tag in ("article", "div"):
+        for name in ("comments", "cookie-notice"):
+            assert main_text(f'<{tag}>{inside}<div class="{name}">{long}</div></{tag}>') == "\n".join(ARTICLE)
+    assert main_text(f'<article>{inside}</article><article class="comment">{long}</article>') == "\n".join(ARTICLE)
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(7)
     for _ in range(50):
