@@ -17,17 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments and declarations, elements whose text is never read, and tags.
+#: Comments and declarations, elements whose content is no markup or never shown, and tags.  ``<script/>`` is an empty element.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|select|button|svg|iframe|title|object|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|iframe|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-#: Elements that stand inside a line of text.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that stand inside a line of text, among them those of formulas and drawings.
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr object param script style noscript template textarea iframe title".split())
+INLINE |= set("math semantics annotation mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd".split())
+INLINE |= set("svg g defs symbol use path rect circle ellipse line polyline polygon text tspan textpath image marker pattern mask clippath filter lineargradient radialgradient stop desc animate".split())
+#: Elements of ``INLINE`` whose text is apart from that before it.
+APART = {"br", "mtd", "text", "annotation"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element says about the text inside it: positive for content, negative for boilerplate.
-ELEMENTS = {"article": 6, "main": 5, "nav": -20, "footer": -20, "aside": -20, "header": -8, "form": -20, "menu": -20, "dialog": -20, "head": -20}
+ELEMENTS = {"article": 6, "main": 5, "nav": -20, "footer": -20, "aside": -20, "header": -8, "menu": -20, "dialog": -20, "head": -20}
+#: Controls of a form, which are boilerplate up to their closing tag, or without one up to the next element.
+CONTROLS = {"button", "select", "option", "optgroup"}
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|overlay|"
     r"comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|breadcrumbs?|pagination|pager|login|signup|search|toolbar|widget|copyright|legal)(?:$|[\s_-])",
@@ -45,17 +51,16 @@ HIDDEN = re.compile(r"\shidden(?:[\s=>]|$)|display\s*:\s*none", re.IGNORECASE)
 def weight(tag: str, attributes: str) -> tuple[int, int, bool]:
     """What an opening tag says about the text inside it: for sure, unless it wraps the page's text, and if a part so named may be long."""
     said = ELEMENTS.get(tag, 0)
-    if tag == "form":  # some sites put the whole page into one
-        return 0, said, False
+    unless_wrapper = -20 if tag == "form" or tag in CONTROLS else 0  # some sites put the whole page into one form
     if not attributes or tag in ("html", "body"):
-        return said, 0, False
+        return said, unless_wrapper, False
     if HIDDEN.search(attributes):
-        return said - 20, 0, False
+        return said - 20, unless_wrapper, False
     names = ASIDES.sub("", " ".join("".join(found) for found in NAMES.findall(attributes)))
     if BOILERPLATE.search(names):
         long = LONG_PARTS.search(names) is not None
-        return said, -3 if tag in ("article", "main") and not long else -20, long
-    return said + 3 * (said >= 0 and CONTENT.search(names) is not None), 0, False
+        return said, unless_wrapper - (3 if tag in ("article", "main") and not long else 20), long
+    return said + 3 * (said >= 0 and CONTENT.search(names) is not None), unless_wrapper, False
 
 
 class Elements:
@@ -63,6 +68,7 @@ class Elements:
 
     def __init__(self):
         self.above, self.sure, self.unless_wrapper, self.long, self.story = [0], [0], [0], [False], [False]
+        self.unclosed: set[int] = set()  # controls
 
     def add(self, above: int, tag: str, attributes: str) -> int:
         """Note an element inside the element ``above`` and return its number."""
@@ -72,6 +78,8 @@ class Elements:
         self.unless_wrapper.append(unless_wrapper)
         self.long.append(long)
         self.story.append(self.story[above] or tag in ("article", "main"))
+        if tag in CONTROLS:
+            self.unclosed.add(len(self.above) - 1)
         return len(self.above) - 1
 
     def weights(self, texts: list[tuple[int, int]]) -> list[int]:
@@ -89,12 +97,14 @@ class Elements:
                 held[k] += n
             for k in range(len(held) - 1, 0, -1):
                 held[self.above[k]] += held[k]
-        total = [0] * len(self.above)
+        total, own_weight = [0] * len(self.above), [0] * len(self.above)
         for k in range(1, len(total)):
             own = self.unless_wrapper[k]
-            if own and (held[k] == held[0] > 0 if self.long[k] else 2 * held[k] > held[0]):
+            if own and k not in self.unclosed and (held[k] == held[0] > 0 if self.long[k] else 2 * held[k] > held[0]):
                 own = 0
-            total[k] = total[self.above[k]] + own
+            above = self.above[k]
+            total[k] = total[above] + own - (own_weight[above] if above in self.unclosed else 0)
+            own_weight[k] = own
         return [sure + own for sure, own in zip(self.sure, total, strict=True)]
 
 
@@ -106,8 +116,11 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
+            tag, element = open_[-1]
+            if tag in CONTROLS and element < len(elements.above) - 1:  # behind an element in the control
+                element = elements.add(element, "", "")
             inner = open_[-1] if open_[-1][0] != "p" or len(open_) == 1 else open_[-2]  # paragraphs of one parent are siblings
-            found.append((text, open_[-1][1], min(linked, len(text)), inner[1], len(open_)))
+            found.append((text, element, min(linked, len(text)), inner[1], len(open_)))
         parts, linked = [], 0
 
     at = 0
@@ -123,7 +136,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if match[2] else 1
-            elif tag == "br":
+            elif tag in APART:
                 parts.append(" ")
             continue
         close()
@@ -131,9 +144,10 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
         if match[2]:
             k = next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == tag), 0)
             if k:
+                elements.unclosed.discard(open_[k][1])
                 del open_[k:]
         else:
-            if open_[-1][0] == "p" or open_[-1][0] == tag == "li":
+            if open_[-1][0] == "p" and tag not in CONTROLS or open_[-1][0] == tag and tag in ("li", "option"):
                 open_.pop()
             if tag not in VOID and not match[4].endswith("/"):
                 open_.append((tag, elements.add(open_[-1][1], tag, match[4])))

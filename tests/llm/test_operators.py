@@ -223,6 +223,35 @@ def test_main_text_in_elements_named_like_boilerplate(opening):
     assert main_text(page) == "\n".join(ARTICLE)
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<svg class="icon"/>',
+        '<svg class="icon"><path d="M0 0"/>',
+        "<button>Menu",
+        "<button>Menu</button>",
+        "<button><div>Menu</div></button>",
+        "<select><option>One<option>Two</select>",
+        "<select><option>One<option>Two",
+        '<object data="a.swf"/>',
+        '<script src="a.js"/>',
+        "<title-bar></title-bar>",
+    ],
+)
+def test_main_text_after_drawings_and_controls(before):
+    """Self-closed and unclosed elements don't take the text behind them along, before the article or in it."""
+    inside = [f"<p>{line}</p>" for line in ARTICLE]
+    for page in (f"{before}<article>{''.join(inside)}</article>", f"<article>{''.join(inside[:3])}{before}{''.join(inside[3:])}</article>"):
+        assert main_text(f"<body>{page}<footer>Ours</footer>") == "\n".join(ARTICLE)
+
+
+def test_main_text_keeps_formulas_and_fallbacks():
+    formula = "<math><mrow><msup><mi>a</mi><mn>2</mn></msup><mo>=</mo><mi>b</mi></mrow></math>"
+    page = f'<article><p>So {formula} holds <svg viewBox="0 0 9 9"><title>Icon</title><path d="M0 0"/></svg>here.</p><object data="a.pdf">The plan as text.</object></article>'
+    assert main_text(page) == "So a2=b holds here.\nThe plan as text."
+    assert main_text("<article><p>Press it <button>Copy</button> to copy it.</p><button>Send<p>Behind.</p>Loose.</article>") == "Press it\nto copy it.\nBehind.\nLoose."
+
+
 def test_main_text_without_longer_comments():
     """Comments and notices go even where they are longer than the article."""
     long = "<p>I disagree with every word of this article, and so does everyone I know.</p>" * 20
