@@ -29,16 +29,15 @@ def n_gram_hashes(hashes: Column, n: int) -> Column:
     return runs
 
 
-def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, buckets: int, trusted_docs: int, id_col: str, text_col: str) -> DataFrame:
+def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, buckets: int, id_col: str, text_col: str) -> DataFrame:
     """One row with ``ratios``: the log ratio of target and corpus of each bucket.
 
-    The corpus is every row of ``docs``.  The target is the texts of up to ``trusted_docs`` ids of ``trusted``, the
-    first by a hash of the id.  ``PRIOR`` n-grams as the corpus predicts them are added to each bucket, so that a rare
+    The corpus is every row of ``docs``, the target every one whose id is in ``trusted``.  ``PRIOR`` n-grams as the corpus predicts them are added to each bucket, so that a rare
     word that a small target happens to lack says little.
     """
-    chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(trusted_docs)
-    rows = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
-    rows = rows.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "id", "left")
+    chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("trusted", F.lit(1))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left")
+    rows = rows.select("trusted", words_of(F.col("text")).alias("words"))
     grams = n_gram_hashes(F.transform("words", lambda w: F.xxhash64(w)), n)
     counts = (
         rows.select("trusted", F.explode_outer(grams).alias("gram"))
@@ -90,11 +89,10 @@ def quality_rules(
     n: int = 1,
     buckets: int = 65_536,
     threshold: float = -0.25,
-    trusted_docs: int = 20_000,
 ) -> DataFrame:
     """Judge every whole text, first by simple rules, then by its likeness to trusted texts.
 
-    ``trusted`` holds the ids of trusted texts in ``id_col``; up to ``trusted_docs`` of them make the target.  Returns
+    ``trusted`` holds the ids of trusted texts in ``id_col``, which together make the target.  Returns
     one row per row of ``docs``: the id, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words inside windows of three
     words that the text holds twice or more), ``base_failed`` (under 50 words, or over half of them repeated),
@@ -102,7 +100,7 @@ def quality_rules(
     and fails.  Without trusted texts every score is 0, so that only the simple rules decide.  Write the result before
     you filter by it, since a filter directly on it repeats the rules' nested expressions.
     """
-    ratios = n_gram_ratios(docs, trusted, n, buckets, trusted_docs, id_col, text_col)
+    ratios = n_gram_ratios(docs, trusted, n, buckets, id_col, text_col)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))) > 0)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -141,6 +141,12 @@ def test_quality_statistics(spark, texts):
         assert not (r.kept and r.base_failed)
 
 
+def test_quality_target_holds_every_trusted_text(spark):
+    """Where all of many texts are trusted, target and corpus are the same, so no text is unlike the target."""
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 700).alias("text"))
+    assert quality_rules(docs, docs).agg(F.max(F.abs("score"))).first()[0] < 1e-9
+
+
 def test_toxicity_and_neutral_mentions(spark):
     """Labels and insults are made up; every toxic training text also names a group."""
     rng = random.Random(4)
