@@ -9,11 +9,14 @@ from geotally.llm.bpe import bpe_round_trip
 from geotally.llm.common import vocabulary_path
 from geotally.llm.html_extract import extract_main_text
 from geotally.llm.language import identify_languages
+from geotally.llm.merkle import folded, merkle_paths, path_digest, record_digest
 from geotally.llm.near_dedup import near_duplicates
 from geotally.llm.packing import pack_sequences
+from geotally.llm.periodic_runs import find_runs
 from geotally.llm.quality import quality_rules
 from geotally.llm.token_counts import count_tokens
 from geotally.llm.toxicity import score_toxicity
+from geotally.llm.url_filter import judge_urls
 from geotally.llm.vector_search import top_k_products
 from geotally.llm.warc import archive_round_trip
 from geotally.session import table_path
@@ -85,3 +88,45 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents that share 85% of their three-word shingles."""
     return near_duplicates(_table(spark, tables, "documents"), spark, shingle=3, threshold=0.85)
+
+
+def looping_texts(docs: DataFrame) -> DataFrame:
+    """Per document its longest periodic run of words, with digests of all runs and of the text without repetitions."""
+    out = find_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("often"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    out = out.withColumn("best", best)
+    return out.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.before")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.often")).alias("period"),
+        F.floor(-1000 * F.col("best.length") / F.col("best.often")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def record_audit(docs: DataFrame, received: str = "received") -> DataFrame:
+    """Build the manifest of all documents, and check by it whether the text in column ``received`` is still the same."""
+    record = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", record_digest(*record, F.col("text")).alias("leaf"), record_digest(*record, F.col(received)).alias("found"))
+    out = merkle_paths(leaves, docs.sparkSession).withColumn("folded_root", folded(F.col("found"), F.col("path")))
+    same = F.col("folded_root") == F.col("root")
+    return out.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", same.alias("verified"))
+
+
+#: Which parts of the web to take or leave, whatever the addresses look like.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by the rules for its address, or else by a classifier that learns from their verdicts."""
+    return judge_urls(_table(spark, tables, "pages"), URL_RULES)
