@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 #: Characters that make up markup, tables and decoration rather than prose.
 SYMBOLS = "#*$%&|<>"
 PRIOR = 3.0
+#: Buckets that n-grams are hashed into: as many as two bytes can tell apart.
+BUCKETS = 65_536
 
 
 def words_of(text: Column) -> Column:
@@ -29,28 +31,39 @@ def n_gram_hashes(hashes: Column, n: int) -> Column:
     return runs
 
 
-def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, buckets: int, id_col: str, text_col: str) -> DataFrame:
+def gram_buckets(hashes: Column, n: int) -> Column:
+    """The bucket of each run of one to ``n`` words, from the hashes of the words: two bytes each, counted from -32768.
+
+    Runs of each length have buckets of their own.
+    """
+    size = BUCKETS // n
+
+    def placed(k: int) -> Column:
+        return F.transform(n_gram_hashes(hashes, k + 1), lambda h: (F.pmod(h, F.lit(size)) + (k * size - BUCKETS // 2)).cast("smallint"))
+
+    return F.concat(*map(placed, range(n)))
+
+
+def n_gram_ratios(docs: DataFrame, trusted: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
     """One row with ``ratios``: the log ratio of target and corpus of each bucket.
 
-    The corpus is every row of ``docs``, the target every one whose id is in ``trusted``.  ``PRIOR`` n-grams as the corpus predicts them are added to each bucket, so that a rare
-    word that a small target happens to lack says little.
+    The corpus is every row of ``docs``, the target every one whose id is in ``trusted``.  Only ids and buckets are
+    shuffled to tell which they are, not texts.  ``PRIOR`` n-grams as the corpus predicts them are added to each bucket,
+    so that a rare word that a small target happens to lack says little.
     """
     chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("trusted", F.lit(1))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left")
-    rows = rows.select("trusted", words_of(F.col("text")).alias("words"))
-    grams = n_gram_hashes(F.transform("words", lambda w: F.xxhash64(w)), n)
-    counts = (
-        rows.select("trusted", F.explode_outer(grams).alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
-        .agg(F.count("gram").alias("raw"), F.count(F.when(F.col("gram").isNotNull(), F.col("trusted"))).alias("target"))
-        .where("bucket is not null")
-    )
+    rows = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    rows = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    rows = rows.select("id", gram_buckets(F.col("hashes"), n).alias("grams")).join(chosen.hint("merge"), "id", "left")
+    # The outer form, since Spark would otherwise look for texts without n-grams first and work out all buckets twice.
+    rows = rows.select("trusted", F.explode_outer("grams").alias("bucket"))
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).where("bucket is not null")
     sums = counts.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target")).select(F.struct("n_raw", "n_target")).scalar()
     counts = counts.withColumn("sums", sums)
     share = F.col("raw") / F.col("sums.n_raw")
     expected = share * F.col("sums.n_target")
     pairs = counts.select("bucket", F.ln((F.col("target") + PRIOR) / (expected + PRIOR)).alias("ratio"))
-    every = counts.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    every = counts.sparkSession.range(-BUCKETS // 2, BUCKETS // 2).select(F.col("id").cast("smallint").alias("bucket"))
     dense = every.join(pairs, "bucket", "left").select("bucket", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
     return dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))).alias("all")).select(F.col("all.ratio").alias("ratios"))
 
@@ -86,45 +99,44 @@ def quality_rules(
     trusted: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    n: int = 1,
-    buckets: int = 65_536,
-    threshold: float = -0.25,
+    n: int = 2,
+    threshold: float = -0.15,
+    whole: bool = False,
 ) -> DataFrame:
-    """Judge every whole text, first by simple rules, then by its likeness to trusted texts.
+    """Judge every whole text, first by simple rules, then by its likeness to trusted texts in runs of one to ``n`` words.
 
     ``trusted`` holds the ids of trusted texts in ``id_col``, which together make the target.  Returns
     one row per row of ``docs``: the id, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words inside windows of three
     words that the text holds twice or more), ``base_failed`` (under 50 words, or over half of them repeated),
     ``score`` (mean log ratio over the text's n-grams, 0 without any) and ``kept``.  A null or empty text has no words
-    and fails.  Without trusted texts every score is 0, so that only the simple rules decide.  Write the result before
+    and fails.  With ``whole`` all columns of ``docs`` come instead of the id, as one struct ``row``.  Without trusted texts every score is 0, so that only the simple rules decide.  Write the result before
     you filter by it, since a filter directly on it repeats the rules' nested expressions.
     """
-    ratios = n_gram_ratios(docs, trusted, n, buckets, id_col, text_col)
+    ratios = n_gram_ratios(docs, trusted, n, id_col, text_col)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))) > 0)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.select("id", "text", words_of(F.col("text")).alias("words"))
+    kept = F.struct(*docs.columns).alias("row") if whole else F.col(id_col).alias("row")
+    rows = docs.select(kept, F.col(text_col).alias("text"), words_of(F.col(text_col)).alias("words"))
     rows = rows.select(
-        "id",
+        "row",
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         F.when(F.contains(text, F.lit("\n")), F.size(lines) - F.size(F.array_distinct(lines))).otherwise(0).cast("long").alias("n_dup_lines"),
     )
     rows = with_repeated_words(rows)
-    rows = rows.withColumn("grams", n_gram_hashes(F.col("hashes"), n)) if n > 1 else rows.withColumn("grams", F.col("hashes"))
-    grams = F.col("grams")
+    rows = rows.withColumn("grams", gram_buckets(F.col("hashes"), n))
     rows = rows.withColumn("ratios", ratios.scalar())  # last, so that no row carries the whole array
-    total = F.aggregate(grams, F.lit(0.0), lambda s, h: s + F.get("ratios", F.pmod(h, F.lit(buckets)).cast("int")))
+    total = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.get("ratios", g + BUCKETS // 2))
     rows = rows.select(
-        F.col("id").alias(id_col),
+        F.col("row").alias("row" if whole else id_col),
         F.size("hashes").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.coalesce(total / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0)).alias("score"),
+        F.coalesce(total / F.nullif(F.size("grams"), F.lit(0)), F.lit(0.0)).alias("score"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
