@@ -16,31 +16,26 @@ from geotally.llm.toxicity import score_toxicity
 from geotally.session import table_path
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id isn't rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(*docs.columns)
-
-
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, by a classifier trained on the labelled ones among them."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return without(docs, score_toxicity(docs, docs, labels).where("predicted = 1"))
+    return score_toxicity(docs, docs, labels, whole=True).where("predicted = 0").select("row.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules.
 
-    The verdicts are stored before they are filtered: Spark would otherwise move the filter below the rules and work out
-    each of their nested expressions many times.
+    Documents and verdicts are stored before they are filtered: Spark would otherwise move the filter below the rules and
+    work out each of their nested expressions many times.
     """
     trusted = spark.read.parquet(table_path(sf_dir, "labels")).where("quality = 1")
-    verdicts = stored(quality_rules(docs, trusted).select("doc_id", "kept"), spark, "verdicts")
-    return without(docs, verdicts.where("not kept"))
+    return stored(quality_rules(docs, trusted, whole=True).select("row", "kept"), spark, "verdicts").where("kept").select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs, spark).where("not kept"))
+    """Keep one document of each group of near duplicates; documents without an id stay."""
+    others = near_duplicates(docs, spark).where("not kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
