@@ -2,9 +2,10 @@
 
 Lines join end to end at shared end-node ids, in any order and direction.
 Lines with an end that no other remaining line end shares are discarded
-repeatedly; the rest are walked into closed rings, split wherever a walk passes
-a node twice, and nested by containment (a ring inside an odd number of the
-region's other rings is a hole).  Rings are made canonical: listed once without
+repeatedly; the faces that the rest enclose are bordered by closed rings, split
+wherever one passes a node twice, and nested by containment (a ring inside an odd
+number of the region's other rings is a hole).  Repeated lines, chords and the order
+of lines change nothing.  Rings are made canonical: listed once without
 a closing repeat, starting at the smallest vertex (lat, then lon), shells
 counter-clockwise and holes clockwise, with x = lon and y = lat.
 
@@ -68,92 +69,106 @@ def _canonical(lat: np.ndarray, lon: np.ndarray, ccw: bool) -> tuple[np.ndarray,
     return np.roll(lat, -start), np.roll(lon, -start)
 
 
-def _walk_rings(lines: list[tuple[list[int], np.ndarray, np.ndarray]]) -> tuple[list, int]:
-    """Prune dangling lines, walk closed rings and split them at repeated nodes.
-
-    Returns the rings as (node ids, lat, lon) arrays and the number of lines
-    that were discarded.
+def _without_dangling(lines: list[np.ndarray]) -> list[int]:
+    """Numbers of the lines left after removing, again and again, those with an end that no other line end shares."""
+    at: dict[int, set[tuple[int, int]]] = defaultdict(set)
+    for k, ids in enumerate(lines):
+        at[ids[0]].add((k, 0))
+        at[ids[-1]].add((k, 1))
+    kept = set(range(len(lines)))
+    waiting = [node for node, ends in at.items() if len(ends) == 1]
+    while waiting:
+        for k, _ in list(at[waiting.pop()])[:1]:
+            kept.discard(k)
+            for side, node in enumerate((lines[k][0], lines[k][-1])):
+                at[node].discard((k, side))
+                if len(at[node]) == 1:
+                    waiting.append(node)
+    return sorted(kept)
+
+
+def _faces(src: np.ndarray, after: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The face to the left of each half-edge, and which half-edges border an outer face.
+
+    ``after`` leads each half-edge to the next one around its face.  A bounded face runs counter-clockwise; a face of
+    no or negative area is what lies around a connected set of lines.
+    """
+    face, jump = np.arange(len(after)), after
+    for _ in range(len(after).bit_length()):
+        face, jump = np.minimum(face, face[jump]), jump[jump]
+    x, y = lon[src] - lon[src[face]], lat[src] - lat[src[face]]
+    to_x, to_y = lon[src[after]] - lon[src[face]], lat[src[after]] - lat[src[face]]
+    area = np.bincount(face, x * to_y - to_x * y, len(after))
+    size = np.bincount(face, np.abs(x * to_y) + np.abs(to_x * y), len(after))
+    return face, (area <= 1e-12 * size)[face]
+
+
+def _boundary_rings(lines: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rings around what lines enclose, the same for every order and direction of the lines.
+
+    The lines' segments, each taken once, divide the plane into faces.  A face is inside if an odd number of segments at
+    least must be crossed to reach it from outside.  Rings run along the segments between inside and outside, so that
+    repeated lines and chords leave no trace; a ring that passes a node twice is split there.
     """
-    n = len(lines)
-    alive = [True] * n
-    deg: dict[int, int] = defaultdict(int)
-    at: dict[int, list[int]] = defaultdict(list)
-    for i, (ids, _, _) in enumerate(lines):
-        deg[ids[0]] += 1
-        deg[ids[-1]] += 1
-        at[ids[0]].append(i)
-        if ids[-1] != ids[0]:
-            at[ids[-1]].append(i)
-    queue = [node for node, d in deg.items() if d == 1]
-    while queue:
-        node = queue.pop()
-        if deg[node] != 1:
-            continue
-        for i in at[node]:
-            if alive[i]:
-                alive[i] = False
-                s, e = lines[i][0][0], lines[i][0][-1]
-                deg[s] -= 1
-                deg[e] -= 1
-                for m in (s, e):
-                    if deg[m] == 1:
-                        queue.append(m)
-                break
-    discarded = alive.count(False)
-    used = [not a for a in alive]
-    rings = []
-    for first in range(n):
-        if used[first]:
-            continue
-        used[first] = True
-        ids, la, lo = lines[first]
-        seq_ids, seq_lat, seq_lon = list(ids), list(la), list(lo)
-        walk = [first]
-        start, cur = ids[0], ids[-1]
-        stuck = False
-        while cur != start:
-            nxt = next((j for j in at[cur] if not used[j]), None)
-            if nxt is None:
-                stuck = True
-                break
-            used[nxt] = True
-            walk.append(nxt)
-            j_ids, j_la, j_lo = lines[nxt]
-            if j_ids[0] == cur:
-                seq_ids += list(j_ids[1:]); seq_lat += list(j_la[1:]); seq_lon += list(j_lo[1:])
-                cur = j_ids[-1]
-            else:
-                seq_ids += list(j_ids[-2::-1]); seq_lat += list(j_la[-2::-1]); seq_lon += list(j_lo[-2::-1])
-                cur = j_ids[0]
-        if stuck:
-            discarded += len(walk)
-        stack: list[int] = []
-        where: dict[int, int] = {}
-        for k, node in enumerate(seq_ids):
-            if node in where:
-                top = where[node]
-                loop = stack[top:]
-                for q in loop[1:]:
-                    where.pop(seq_ids[q], None)
-                del stack[top + 1 :]
-                if len(loop) >= 3:
-                    idx = np.array(loop)
-                    rings.append((np.array(seq_lat)[idx], np.array(seq_lon)[idx]))
-            else:
-                where[node] = len(stack)
-                stack.append(k)
-    return rings, discarded
+    ids = np.concatenate([ids for ids, _, _ in lines])
+    _, first, number = np.unique(ids, return_index=True, return_inverse=True)
+    lat, lon = (np.concatenate([line[k] for line in lines])[first] for k in (1, 2))
+    ends = np.cumsum([len(ids) for ids, _, _ in lines])[:-1]
+    pairs = np.delete(np.stack([number[:-1], number[1:]], 1), ends - 1, axis=0)
+    while len(same := np.flatnonzero((lat[pairs[:, 0]] == lat[pairs[:, 1]]) & (lon[pairs[:, 0]] == lon[pairs[:, 1]]) & (pairs[:, 0] != pairs[:, 1]))):
+        low, high = np.sort(pairs[same[0]])  # neighbours at one position are one node
+        pairs[pairs == high] = low
+    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+    n = len(pairs)
+    if not n:
+        return []
+    src, dst = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
+    twin = np.concatenate([np.arange(n, 2 * n), np.arange(n)])
+    order = np.lexsort((np.arctan2(lat[dst] - lat[src], lon[dst] - lon[src]), src))
+    begins = np.flatnonzero(np.r_[True, src[order][1:] != src[order][:-1]])
+    clockwise = np.empty(2 * n, np.int64)
+    clockwise[order[1:]] = order[:-1]
+    clockwise[order[begins]] = order[np.r_[begins[1:], 2 * n] - 1]
+    after = clockwise[twin]
+    face, outer = _faces(src, after, lat, lon)
+    depth = np.full(2 * n, 2 * n)
+    depth[face[outer]] = 0
+    level = 0
+    while (reached := (depth[face] == level) & (depth[face[twin]] > level + 1)).any():
+        level += 1
+        depth[face[twin[reached]]] = level
+    inside = depth[face] % 2 == 1
+    border = inside & ~inside[twin]
+    while len(across := np.flatnonzero(border & ~border[after])):
+        after[across] = clockwise[after[across]]  # past a segment with inside on both of its sides
+    rings, open_edges, steps, nodes = [], set(np.flatnonzero(border).tolist()), after.tolist(), src.tolist()
+    for edge in sorted(open_edges):
+        stack, place = [], {}
+        while edge in open_edges:
+            open_edges.discard(edge)
+            place[nodes[edge]] = len(stack)
+            stack.append(nodes[edge])
+            edge = steps[edge]
+            if nodes[edge] in place:
+                loop = np.array(stack[place[nodes[edge]] :])
+                del stack[place[nodes[edge]] :]
+                for node in loop.tolist():
+                    del place[node]
+                rings.append((lat[loop], lon[loop]))
+    return rings
 
 
 def _assemble(pdf: pd.DataFrame) -> pd.DataFrame:
     region = int(pdf["region_id"].iloc[0])
     pdf = pdf.sort_values("pos")
     lines = [
-        (list(ids), np.asarray(la, dtype=float), np.asarray(lo, dtype=float))
+        (np.asarray(ids, dtype=np.int64), np.asarray(la, dtype=float), np.asarray(lo, dtype=float))
         for ids, la, lo in zip(pdf["node_ids"], pdf["lats"], pdf["lons"])
         if len(ids) > 0
     ]
-    rings, discarded = _walk_rings(lines)
+    kept = _without_dangling([ids for ids, _, _ in lines])
+    discarded = len(lines) - len(kept)
+    rings = _boundary_rings([lines[k] for k in kept]) if kept else []
     areas = [abs(_signed_area(la, lo)) for la, lo in rings]
     # Bounding boxes: a ring can only lie inside a ring whose box meets its own.
     boxes = [(la.min(), la.max(), lo.min(), lo.max()) for la, lo in rings]
