@@ -249,6 +249,14 @@ def assemble_regions(line_rows: DataFrame) -> DataFrame:
     return flat.groupBy("region_id").applyInPandas(_assemble, ASSEMBLED)
 
 
+def region_rings(assembled: DataFrame) -> DataFrame:
+    """All rings of each region in one row: ``region_id, rings``."""
+    pairs = F.zip_with(
+        F.flatten("poly_lat"), F.flatten("poly_lon"), lambda la, lo: F.zip_with(la, lo, lambda a, b: F.struct(a.alias("lat"), b.alias("lon")))
+    )
+    return assembled.select("region_id", pairs.alias("rings"))
+
+
 def polygons_of(assembled: DataFrame) -> DataFrame:
     """One row per polygon: ``region_id, polygon, rings, n_vertices, area``."""
     zipped = F.arrays_zip(F.col("poly_lat").alias("la"), F.col("poly_lon").alias("lo"), F.col("poly_area").alias("ar"))

@@ -130,14 +130,18 @@ def dedupe_retries(df: DataFrame) -> DataFrame:
 def accepted_checkins(records: DataFrame, allowed: DataFrame, inside: Column | None = None) -> DataFrame:
     """Decoded check-ins on the allow-list, each retried record counted once.
 
-    ``inside`` is a condition on decoded fields.  Retries share these, so it is
-    applied before they are matched, and only what it keeps is shuffled.
+    Retries are matched before their JSON is parsed, which shuffles the short raw
+    records and parses each of them once.  ``inside`` is a condition on decoded
+    fields; since retries share these, it is applied before they are matched, and
+    only what it keeps is shuffled.
     Output columns: ``key, value, partition, offset, ts, event_ms, event_time, city_id, city_name, style``.
     """
-    c = classify_events(records).where(F.col("reason").isNull())
+    columns = ["key", "value", "partition", "offset", "ts"]
+    once = dedupe_retries(records.select(columns)) if inside is None else records
+    c = classify_events(once).where(F.col("reason").isNull())
     kept = filter_allowlist(c if inside is None else c.where(inside), allowed)
-    kept = kept.select("key", "value", "partition", "offset", "ts", "event_ms", "event_time", "city_id", "city_name", "style")
-    return dedupe_retries(kept)
+    kept = kept.select(*columns, "event_ms", "event_time", "city_id", "city_name", "style")
+    return kept if inside is None else dedupe_retries(kept)
 
 
 def classify_updates(records: DataFrame) -> DataFrame:

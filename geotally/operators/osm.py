@@ -136,10 +136,12 @@ def resolved_ways(entities: DataFrame, way_ids: DataFrame | None = None) -> Data
     ``verts`` is the ordered array of ``struct(pos, node_id, lat, lon)`` of the
     references that name a current node with coordinates; the others are
     counted in ``n_missing``.  When ``way_ids`` is given, both the ways and the
-    nodes are cut down to what those ways reference before deduplication.
+    nodes are cut down to what those ways reference before deduplication.  A
+    way without references has no vertices and misses none.
     """
     ways = current_ways(entities, way_ids)
-    refs = way_node_refs(ways.where(F.size("nds") > 0))
+    refs = ways.select(F.col("id").alias("way_id"), F.posexplode_outer("nds").alias("pos", "nd"))
+    refs = refs.select("way_id", "pos", F.col("nd.ref").alias("node_id"))
     node_ids = refs.select(F.col("node_id").alias("id")) if way_ids is not None else None
     nodes = current_of_type(entities, "node", ["lat", "lon"], ids=node_ids).where(_coords_present())
     nodes = as_points(nodes).select(F.col("id").alias("node_id"), "lat", "lon")
@@ -147,7 +149,7 @@ def resolved_ways(entities: DataFrame, way_ids: DataFrame | None = None) -> Data
     vert = F.when(F.col("lat").isNotNull(), F.struct("pos", "node_id", "lat", "lon"))
     return joined.groupBy("way_id").agg(
         F.array_sort(F.collect_list(vert)).alias("verts"),
-        F.sum(F.col("lat").isNull().cast("int")).cast("int").alias("n_missing"),
+        F.count(F.when(F.col("lat").isNull(), F.col("pos"))).cast("int").alias("n_missing"),
     )
 
 

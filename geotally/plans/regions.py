@@ -132,13 +132,17 @@ def _points(ent: DataFrame, rules: str = "documented") -> DataFrame:
     return osm.rule_points(ent, rules, extra_keys=(CITY_TAG,))
 
 
-def _region_edges(ent: DataFrame, level: int, ring_mode: str, degrees: float | None, collapse: bool) -> DataFrame:
+def _one_ring(rings_df: DataFrame) -> DataFrame:
+    return rings_df.select("region_id", F.array("ring").alias("rings"))
+
+
+def _region_rings(ent: DataFrame, level: int, ring_mode: str, degrees: float | None, collapse: bool) -> DataFrame:
     if ring_mode == "assembled":
-        return assembly.polygon_edges(assembly.polygons_of(_assembled(ent, level)))
+        return assembly.region_rings(_assembled(ent, level))
     ring = _concat_rings(ent, level)
     if degrees is not None:
         ring = rings.simplify_rings(ring, degrees, collapse)
-    return rings.ring_edges(ring).drop("idx")
+    return _one_ring(ring)
 
 
 def matches(
@@ -152,7 +156,7 @@ def matches(
 ) -> DataFrame:
     """``(point_id, region_id)`` for rule points inside regions of the given ring mode."""
     pts = points if points is not None else _points(ent, rules)
-    return containment.points_in_edges(pts, _region_edges(ent, level, ring_mode, degrees, collapse))
+    return containment.points_in_rings(pts, _region_rings(ent, level, ring_mode, degrees, collapse))
 
 
 def points_in_polygons(spark: SparkSession, tables: str, level: int = 8) -> DataFrame:
@@ -355,8 +359,8 @@ def simplification_drift(spark: SparkSession, tables: str, degrees: float = 5.0,
     ent = _entities(spark, tables)
     pts = _points(ent)
     ring = _concat_rings(ent, level)
-    raw = containment.points_in_edges(pts, rings.ring_edges(ring).drop("idx"))
-    thin = containment.points_in_edges(pts, rings.ring_edges(rings.simplify_rings(ring, degrees, True)).drop("idx"))
+    raw = containment.points_in_rings(pts, _one_ring(ring))
+    thin = containment.points_in_rings(pts, _one_ring(rings.simplify_rings(ring, degrees, True)))
     a = count_by(raw, ["region_id"], "point_id").withColumnRenamed("count", "raw")
     b = count_by(thin, ["region_id"], "point_id").withColumnRenamed("count", "thinned")
     j = a.join(b, "region_id", "full").select(
@@ -385,12 +389,13 @@ def brewery_density(spark: SparkSession, tables: str, rules: str = "documented",
     Ordered by density, then count, descending, ties by region id.
     """
     ent = _entities(spark, tables)
-    polys = assembly.polygons_of(_assembled(ent, level))
+    assembled = _assembled(ent, level)
+    polys = assembly.polygons_of(assembled)
     shell = F.col("rings")[0]
     mean_lat = F.aggregate(shell, F.lit(0.0), lambda acc, v: acc + v["lat"]) / F.size(shell)
     km2 = F.col("area") * F.lit(KM_PER_DEGREE * KM_PER_DEGREE) * F.cos(F.radians(mean_lat))
     areas = polys.groupBy("region_id").agg(F.sum(km2).alias("area_km2"))
-    counts = count_by(containment.points_in_edges(_points(ent, rules), assembly.polygon_edges(polys)), ["region_id"], "point_id")
+    counts = count_by(containment.points_in_rings(_points(ent, rules), assembly.region_rings(assembled)), ["region_id"], "point_id")
     names = osm.admin_boundaries(ent, level).select("region_id", "name")
     out = areas.join(counts, "region_id", "left").join(names, "region_id", "left").select(
         "region_id", "name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "area_km2"

@@ -1,17 +1 @@
 """Readers and writers: map extracts, topic tables and streams, gazetteers, allow-lists, results."""
-
-from pyspark.sql import DataFrame
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A file written as one row group is read by one task, which would leave
-    every core but one idle until the first shuffle.  Large inputs already
-    have many more splits than cores and pass through unchanged, so the
-    round-robin repartition only happens where it is cheap.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 
-
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotally.functions import hexgrid
@@ -19,8 +22,8 @@ def ring_df(spark, items):
     return spark.createDataFrame([(rid, [{"lat": a, "lon": b} for a, b in ring]) for rid, ring in items], RING_ROW)
 
 
-def edges_of(spark, items):
-    return rings.ring_edges(ring_df(spark, items)).drop("idx")
+def rings_of(spark, items):
+    return ring_df(spark, items).select("region_id", F.array("ring").alias("rings"))
 
 
 def points_df(spark, pts):
@@ -41,13 +44,13 @@ def brute_inside(p, ring):
 def test_box_boundary_rule(spark):
     box = [(1.0, 1.0), (1.0, 5.0), (5.0, 5.0), (5.0, 1.0)]
     pts = [(3, 3), (5, 3), (3, 1), (1, 3), (3, 5), (6, 3)]
-    got = containment.points_in_edges(points_df(spark, pts), edges_of(spark, [(7, box)]))
+    got = containment.points_in_rings(points_df(spark, pts), rings_of(spark, [(7, box)]))
     inside = sorted(r["point_id"] for r in got.collect())
     assert inside == [0, 1, 2]
 
 
 def test_empty_ring_contains_nothing(spark):
-    got = containment.points_in_edges(points_df(spark, [(3, 3)]), edges_of(spark, [(7, [])]))
+    got = containment.points_in_rings(points_df(spark, [(3, 3)]), rings_of(spark, [(7, [])]))
     assert got.count() == 0
 
 
@@ -68,7 +71,7 @@ def test_banded_join_equals_brute_force(spark):
     items.append((91, [(0.5, 0.5), (0.5, 0.5), (2.5, 0.5), (1.5, 2.5)]))
     pts = [(round(rnd.uniform(-1, 5), 3), round(rnd.uniform(-1, 5), 3)) for _ in range(400)]
     pts += [v for _, r in items for v in r[:3]]
-    got = containment.points_in_edges(points_df(spark, pts), edges_of(spark, items))
+    got = containment.points_in_rings(points_df(spark, pts), rings_of(spark, items))
     expect = sorted((i, rid) for i, p in enumerate(pts) for rid, ring in items if brute_inside(p, ring))
     assert sorted((r["point_id"], r["region_id"]) for r in got.collect()) == expect
 
@@ -153,6 +156,33 @@ def test_assembly_cases(spark):
     assert stats[4] == (1, 1) and stats[1] == (3, 0)
 
 
+def _nodes(*ids):
+    """A line over a grid of nodes: node 23 lies at latitude 2 and longitude 3."""
+    return [(k, float(k // 10), float(k % 10)) for k in ids]
+
+
+@pytest.mark.parametrize(
+    ("lines", "areas", "holes"),
+    [
+        ([_nodes(0, 5), _nodes(0, 5), _nodes(5, 55), _nodes(55, 50), _nodes(50, 0)], [25], 0),  # a way listed twice
+        ([_nodes(0, 5), _nodes(5, 55), _nodes(55, 50), _nodes(50, 0), _nodes(0, 55)], [25], 0),  # a chord
+        ([_nodes(0, 2, 22), _nodes(22, 20, 0), _nodes(22, 24, 44), _nodes(44, 42, 22)], [4, 4], 0),  # two squares meet
+        ([_nodes(0, 9), _nodes(9, 99), _nodes(99, 90, 0), _nodes(0, 23, 32, 0)], [78.5], 1),  # a hole touches its shell
+    ],
+)
+def test_assembly_ignores_order_and_direction(lines, areas, holes):
+    rng = random.Random(1)
+    found = []
+    for _ in range(60):
+        mixed = [line[:: rng.choice([1, -1])] for line in rng.sample(lines, len(lines))]
+        columns = {name: [[v[k] for v in line] for line in mixed] for k, name in enumerate(["node_ids", "lats", "lons"])}
+        row = assembly._assemble(pd.DataFrame({"region_id": 1, "pos": range(len(mixed)), **columns})).iloc[0]
+        assert (row.n_discarded, row.n_holes) == (0, holes)
+        assert np.allclose(row.poly_area, areas)
+        found.append((row.poly_lat, row.poly_lon))
+    assert all(f == found[0] for f in found)
+
+
 def test_cover_equals_centre_test(spark):
     res = 7
     s = hexgrid.edge(res)
