@@ -79,23 +79,28 @@ def checkins_per_city(checkins: DataFrame) -> DataFrame:
     )
 
 
-def late_checkins(checkins: DataFrame, lateness_ms: int = 600_000, bucket_ms: int = 60_000) -> DataFrame:
-    """Check-ins whose event time is more than ``lateness_ms`` behind the greatest seen earlier in arrival order.
+def with_prior_max(checkins: DataFrame, start_ms: int | None = None, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Add ``prior_max``, the greatest ``event_ms`` seen earlier in arrival order, ``start_ms`` included; null for none.
 
     Arrival order is (ts, partition, offset).  The running maximum is a
     parallel prefix scan: maxima per arrival-time bucket are prefix-combined
     (one row per bucket), then each bucket scans its own rows.
     """
     arrival = F.struct("ts", "partition", "offset")
-    b = checkins.withColumn("_b", F.floor(F.unix_millis(F.col("ts")) / bucket_ms))
+    b = checkins.withColumn("_b", F.coalesce(F.floor(F.unix_millis(F.col("ts")) / bucket_ms), F.lit(-(2**62))))
     maxima = b.groupBy("_b").agg(F.max("event_ms").alias("_m"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     base = maxima.select("_b", F.max("_m").over(before).alias("_prev"))
     within = Window.partitionBy("_b").orderBy(arrival.alias("_a")).rowsBetween(Window.unboundedPreceding, -1)
     scanned = b.withColumn("_in", F.max("event_ms").over(within)).join(base, "_b")
-    prior = F.greatest(F.col("_prev"), F.col("_in"))
-    late = scanned.where(F.col("event_ms") < prior - lateness_ms)
-    return late.select("partition", "offset", "city_id", "event_ms", (prior - F.col("event_ms")).alias("lag_ms"))
+    prior = F.greatest(F.col("_prev"), F.col("_in"), F.lit(start_ms).cast("long"))
+    return scanned.withColumn("prior_max", prior).drop("_b", "_in", "_prev")
+
+
+def late_checkins(checkins: DataFrame, lateness_ms: int = 600_000) -> DataFrame:
+    """Check-ins whose event time is more than ``lateness_ms`` behind the greatest seen earlier in arrival order."""
+    late = with_prior_max(checkins).where(F.col("event_ms") < F.col("prior_max") - lateness_ms)
+    return late.select("partition", "offset", "city_id", "event_ms", (F.col("prior_max") - F.col("event_ms")).alias("lag_ms"))
 
 
 def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:

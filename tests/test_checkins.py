@@ -191,3 +191,17 @@ def test_wall_clock_limit_is_an_error(spark, tmp_path):
     allowed = spark.createDataFrame([("IPA",)], "value string")
     with pytest.raises(TimeoutError):
         live.run_wall_clock_counts(spark, source, allowed, str(tmp_path / "work"), limit_s=1)
+
+
+@pytest.mark.parametrize(("files", "restart"), [(1, False), (4, False), (2, True)])
+def test_late_checkins_are_the_same_for_every_split(spark, tmp_path, files, restart):
+    """Made-up check-ins of cities 1 to 4 at hours 100, 93, 94 and 93: seven hours behind is late, six hours is not."""
+    rows = [record(0, n, n, str(n + 1), ev(hour * 3_600_000, n + 1, "Gose")) for n, hour in enumerate([100, 93, 94, 93])]
+    allowed = spark.createDataFrame([("Gose",)], "value string")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for part in (rows[:2], rows[2:]) if restart else (rows,):
+        _land(spark, part, landing, files)
+        if restart:
+            live.run_live_counts(spark, landing, allowed, work, finish=False, max_files_per_trigger=1)
+    out = live.run_live_counts(spark, landing, allowed, work, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in out.select("city_id", "delta", "count").collect()) == [(1, -1, 0), (1, 1, 1), (3, -1, 0), (3, 1, 1)]
