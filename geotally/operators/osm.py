@@ -69,25 +69,25 @@ def rule_points(entities: DataFrame, rules="documented", extra_keys: tuple[str,
     return as_points(nodes).select(F.col("id").alias("point_id"), "lat", "lon", "tags")
 
 
-def admin_level_is(level: int) -> Column:
-    """``admin_level`` trimmed of blanks is a plain integer equal to ``level``; never raises."""
+def admin_level() -> Column:
+    """``admin_level`` trimmed of blanks, if that is a plain integer, else null; never raises."""
     trimmed = F.expr("trim(BOTH ' \t' FROM tags['admin_level'])")
-    plain = trimmed.rlike(r"^[+-]?[0-9]+$")
-    value = F.expr("try_cast(trim(BOTH ' \t' FROM tags['admin_level']) AS DECIMAL(38,0))")
-    return F.coalesce(plain & (value == F.lit(level)), F.lit(False))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
 
 
-def boundary_relations(entities: DataFrame, level: int = 8) -> DataFrame:
-    """Current administrative relations of one level: ``region_id, name, admin_level, members``."""
+def boundary_relations(entities: DataFrame, level: int | None = 8) -> DataFrame:
+    """Current administrative relations of one level, or of any level: ``region_id, name, admin_level, members``."""
     keys = ["boundary", "admin_level", NAME]
     cols = [keep_tag_keys(F.col("tags"), keys).alias("tags"), "members"]
-    pred = F.coalesce(F.col("tags").getItem("boundary") == "administrative", F.lit(False)) & admin_level_is(level)
+    wanted = admin_level().isNotNull() if level is None else F.coalesce(admin_level() == level, F.lit(False))
+    pred = F.coalesce(F.col("tags").getItem("boundary") == "administrative", F.lit(False)) & wanted
     rel = current_of_type(entities, "relation", cols, candidates=pred)
     return rel.select(
         F.col("id").alias("region_id"),
         F.col("tags").getItem(NAME).alias("name"),
         F.col("tags").getItem("admin_level").alias("admin_level"),
         "members",
+        *([admin_level().alias("level")] if level is None else []),
     )
 
 
@@ -164,9 +164,9 @@ def way_lines(entities: DataFrame) -> DataFrame:
     return res.select("way_id", to_line(F.col("verts")).alias("line"), "n_missing")
 
 
-def boundary_line_rows(entities: DataFrame, level: int = 8) -> DataFrame:
+def boundary_line_rows(entities: DataFrame, level: int = 8, regions: DataFrame | None = None) -> DataFrame:
     """One row per (region, way member) whose way resolves: ``region_id, pos, way_id, role, verts``."""
-    regions = boundary_relations(entities, level)
+    regions = boundary_relations(entities, level) if regions is None else regions
     members = relation_way_members(regions)
     ways = resolved_ways(entities, members.select(F.col("way_id").alias("id"))).where(F.size("verts") > 0)
     return members.join(ways.select("way_id", "verts"), "way_id").select("region_id", "pos", "way_id", "role", "verts")

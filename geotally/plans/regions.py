@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.operators import assembly, containment, osm, rings
+from geotally.operators.cities import city_dimension, features_table
+from geotally.operators.neighbours import majority_label, nearest_places
 from geotally.operators.ranking import count_by, top_k
+from geotally.plans.checkins import checkins_per_city
 from geotally.session import table_path
 from geotally.sources.entities import latest_entity_versions as _latest
 from geotally.sources.entities import read_entities as _read
@@ -316,6 +319,44 @@ def nearest_centroid(spark: SparkSession, tables: str) -> DataFrame:
     return labelling.nearest_centroid(unlabelled, cen)
 
 
+def city_by_neighbours(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Untagged documented points labelled by the majority of the ``k`` nearest places of any kind that name their city."""
+    ent = _entities(spark, tables)
+    tag = F.col("tags").getItem(CITY_TAG)
+    places = osm.located_nodes(ent).where(tag.isNotNull()).select(F.col("id").alias("place_id"), "lat", "lon", tag.alias("label"))
+    return majority_label(nearest_places(_label_split(ent)[1], places, k))
+
+
+def _levels(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The extract of nested regions: its entities, its regions of every level, and their rings."""
+    ent = scan_entities(spark, table_path(tables, "osm_levels"))
+    found = osm.boundary_relations(ent, None)
+    lines = osm.boundary_line_rows(ent, regions=found).dropDuplicates(["region_id", "way_id"])
+    return ent, found.select(F.col("level").alias("admin_level"), "region_id", "name"), assembly.region_rings(assembly.assemble_regions(lines))
+
+
+def boundary_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """Documented points in the regions of every administrative level but municipalities, from country to neighbourhood."""
+    ent, found, shapes = _levels(spark, tables)
+    found = found.where("admin_level <> 8")
+    inside = containment.points_in_rings(osm.rule_points(ent), shapes)
+    return found.join(count_by(inside, ["region_id"], distinct="point_id"), "region_id").select("admin_level", "region_id", "name", "count")
+
+
+def checkins_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted check-ins of the cities that lie in each region, at every administrative level."""
+    _, found, shapes = _levels(spark, tables)
+    newest = F.max_by(F.struct("lat", "lon"), F.struct("file", "pos")).alias("at")
+    cities = city_dimension(features_table(spark, tables)).groupBy("city_id").agg(newest)
+    counted = checkins_per_city(spark, tables).select("city_id", F.col("checkins").alias("n"))
+    counted = cities.where("at.lat is not null and at.lon is not null").select("city_id", "at.*").join(counted, "city_id")
+    inside = containment.points_in_rings(counted.select(F.col("city_id").alias("point_id"), "lat", "lon"), shapes)
+    sums = inside.join(counted, F.col("point_id") == F.col("city_id")).groupBy("region_id")
+    return found.join(sums.agg(F.count("*").alias("cities"), F.sum("n").alias("checkins")), "region_id").select(
+        "admin_level", "region_id", "name", "cities", "checkins"
+    )
+
+
 def boundary_summary(spark: SparkSession, tables: str, level: int = 8) -> DataFrame:
     """Every region's boundary checked: missing ways and nodes, closure, polygons, holes and area."""
     ent = _entities(spark, tables)
