@@ -180,15 +180,16 @@ def pack_sequences(
     epochs: int = 2,
     population: int = 4,
     generations: int = 6,
+    known_words: int = 1_200_000,
 ) -> DataFrame:
     """Pack all documents into as few sequences of at most ``length`` tokens as the search finds.
 
     Returns one row per piece: the id, ``piece`` (from 0), ``start`` (tokens of its document before it), ``length``,
     ``ids_crc32`` (of its ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset`` (its place there, without
     gaps from 0).  A null text counts as an empty one, which is its end token alone.  Repeated rows are packed like any
-    other; an empty table gives no rows.
+    other; an empty table gives no rows.  Each worker keeps the ids of up to ``known_words`` words, about 200 bytes each.
     """
-    pieces = stored(token_pieces(docs, vocabulary, length, end_id, id_col, text_col), spark, "pieces")
+    pieces = stored(token_pieces(docs, vocabulary, length, end_id, id_col, text_col, known_words), spark, "pieces")
     rest = pieces.where(F.col("length") < length)
     blocks = max(1, -(-rest.count() // block))
     state = (
