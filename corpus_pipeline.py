@@ -39,8 +39,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document in a sequence of 4096 tokens."""
-    return pack_sequences(docs, vocabulary_path("word_bpe_49k.json"), spark)
+    """Place every remaining document in a sequence of 4096 tokens.
+
+    Workers keep fewer words than by default, since the stages before this one leave the executors less memory.
+    """
+    return pack_sequences(docs, vocabulary_path("word_bpe_49k.json"), spark, known_words=300_000)
 
 
 STAGES = [("toxicity", toxicity), ("quality rules", quality), ("near-duplicates", near_dedup), ("packing", packing)]
