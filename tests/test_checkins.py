@@ -205,3 +205,20 @@ def test_late_checkins_are_the_same_for_every_split(spark, tmp_path, files, rest
             live.run_live_counts(spark, landing, allowed, work, finish=False, max_files_per_trigger=1)
     out = live.run_live_counts(spark, landing, allowed, work, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in out.select("city_id", "delta", "count").collect()) == [(1, -1, 0), (1, 1, 1), (3, -1, 0), (3, 1, 1)]
+
+
+def test_map_feed_has_one_message_per_update_of_a_known_city(spark, tmp_path):
+    """Made-up check-ins of two cities, of which the gazetteer knows one, before and after a restart of both stages."""
+    rows = [record(0, n, n, str(1 + n % 2), ev(1_000_000 + 7_000 * n, 1 + n % 2, "Gose")) for n in range(12)]
+    allowed = spark.createDataFrame([("Gose",)], "value string")
+    feature = '{"type":"Feature","geometry":null,"properties":{"geoname_id":"1","name":"A","population":5}}'
+    features = spark.createDataFrame([("f", 0, feature)], "file string, pos int, feature string")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, rows[:6], landing, 1)
+    live.run_map_feed(spark, landing, allowed, features, work, finish=False)
+    _land(spark, rows[6:], landing, 1)
+    out = live.run_map_feed(spark, landing, allowed, features, work)
+    batch = changelog.count_changelog(events.accepted_checkins(spark.createDataFrame(rows, TOPIC_RECORD), allowed))
+    expect = sorted((r.city_id, r.time_ms, r["count"], feature) for r in batch.where("city_id = 1").collect())
+    assert sorted(tuple(r) for r in out.collect()) == expect
+    assert len(expect) == 12
