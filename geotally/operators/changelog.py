@@ -127,3 +127,21 @@ def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFra
     return gaps.groupBy("city_id").agg(best.alias("_g"), F.count("*").alias("stretches")).select(
         "city_id", F.col("_g.gap_ms").alias("longest_gap_ms"), F.col("_g.start_ms").alias("start_ms"), "stretches"
     )
+
+
+def update_gaps(updates: DataFrame) -> DataFrame:
+    """Updates whose count differs from their city's update just before by anything but 1, or from 0 for its first one.
+
+    Updates are dealt to tasks by ranges of (city, arrival), so that a busy city spans several tasks.  Each range
+    compares its own neighbours and passes on what it reports and the last update of each city, which is all that the
+    first update of the next range needs.
+    """
+    arrival = ["ts", "partition", "offset"]
+    ranges = updates.repartitionByRange("city_id", *arrival).withColumn("_range", F.spark_partition_id())
+    here = Window.partitionBy("_range", "city_id").orderBy(*arrival)
+    near = ranges.withColumn("_near", F.lag("count").over(here)).withColumn("_last", F.lead("count").over(here).isNull())
+    jump = F.abs(F.col("count") - F.col("previous")) != 1
+    passed = near.where(F.col("_near").isNull() | F.col("_last") | (F.abs(F.col("count") - F.col("_near")) != 1))
+    before = F.lag("count").over(Window.partitionBy("city_id").orderBy(*arrival))
+    known = passed.withColumn("previous", F.coalesce("_near", before, F.lit(0)))
+    return known.where(jump).select("partition", "offset", "city_id", "previous", "count")

@@ -8,8 +8,12 @@ Invalid records are never silently lost: they are returned with a reason.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotally.functions import json_fields as J
 
@@ -120,6 +124,25 @@ def filter_allowlist(df: DataFrame, allowed: DataFrame, column: str = "style") -
     return df.join(side, F.col(column) == F.col("_allowed"), "left_semi")
 
 
+@F.pandas_udf(T.StringType())
+def plain_form(texts: pd.Series) -> pd.Series:
+    """Texts without byte-order marks and outer blanks, in small letters and composed Unicode form; null stays null."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t.replace("\ufeff", "").strip(" \t\r\n").lower()), na_action="ignore")
+
+
+def style_near_misses(records: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Rejected styles that differ from an allow-list line only in spelling: ``style, line, checkins``.
+
+    Retried records count once.  Of several such lines the first in code-point order is named.  Only distinct
+    spellings are put into their plain form, so Python sees few rows however many check-ins there are.
+    """
+    valid = classify_events(records.select("key", "value").distinct()).where(F.col("reason").isNull())
+    counts = valid.groupBy("style").agg(F.count("*").alias("checkins"))
+    rejected = counts.join(allowed.select(F.col("value").alias("style")), "style", "left_anti").withColumn("plain", plain_form("style"))
+    lines = allowed.withColumn("plain", plain_form("value")).where("plain != ''").groupBy("plain").agg(F.min("value").alias("line"))
+    return rejected.join(lines, "plain").select("style", "line", "checkins")
+
+
 def dedupe_retries(df: DataFrame) -> DataFrame:
     """One row per (key, value): the first by (ts, partition, offset); null keys are equal."""
     cols = [c for c in df.columns if c not in ("key", "value")]

@@ -134,3 +134,13 @@ def style_mix_per_city(spark: SparkSession, tables: str) -> DataFrame:
 def checkin_session_gaps(spark: SparkSession, tables: str, window_ms: int = C.WINDOW_MS) -> DataFrame:
     """Per city, the longest quiet stretch of the trailing-window count: at 0 from one check-in's expiry to the next."""
     return C.quiet_stretches(C.count_changelog(accepted(spark, tables), window_ms))
+
+
+def update_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Count updates that don't follow from the one before: signs of lost or repeated messages."""
+    return C.update_gaps(E.decode_updates(_update_records(spark, tables)))
+
+
+def style_near_misses(spark: SparkSession, tables: str) -> DataFrame:
+    """Check-ins lost only because their style and the allow-list line are spelt differently."""
+    return E.style_near_misses(_checkin_records(spark, tables), _allowed(spark, tables))

@@ -239,3 +239,21 @@ ENCODED_CHECKINS_SQL = _with(CHECKIN_CLASSIFIED_CTE) + """
 SELECT partition, "offset", CAST(city_id AS VARCHAR) AS key,
   CAST(to_json({'timestamp': event_ms, 'city_id': city_id, 'city_name': city_name, 'style': style}) AS VARCHAR) AS value
 FROM events"""
+
+# Count updates that differ from their city's update before by anything but 1.
+UPDATE_GAPS_SQL = _with(UPDATE_CLASSIFIED_CTE) + """
+SELECT partition, "offset", city_id, previous, count FROM (
+  SELECT *, coalesce(lag(count) OVER (PARTITION BY city_id ORDER BY ts, partition, "offset"), 0) AS previous FROM updates)
+WHERE abs(count - previous) <> 1"""
+
+# Rejected styles that equal an allow-list line but for case, outer blanks, byte-order marks and Unicode form.
+STYLE_NEAR_MISSES_SQL = _with(CHECKIN_CLASSIFIED_CTE) + """
+, rejected AS (
+  SELECT style, count(*) AS checkins FROM (SELECT DISTINCT key, value, style FROM events)
+  WHERE style NOT IN (SELECT value FROM allowed) GROUP BY style),
+plain_lines AS (
+  SELECT nfc_normalize(lower(trim(replace(value, chr(65279), ''), chr(32) || chr(9) || chr(13) || chr(10)))) AS plain, min(value) AS line
+  FROM allowed GROUP BY 1)
+SELECT style, line, checkins FROM rejected JOIN plain_lines
+  ON plain = nfc_normalize(lower(trim(replace(style, chr(65279), ''), chr(32) || chr(9) || chr(13) || chr(10))))
+WHERE plain <> ''"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from geotally.schemas import ENTITY, ENTITY_COLUMNS
 
 
-def scan_entities(spark: SparkSession, path: str) -> DataFrame:
-    """All nine stored columns of an extract, read with the declared schema.
+def scan_entities(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """All nine stored columns of an extract in Parquet or ORC files, read with the declared schema.
 
     The schema is declared, not inferred, so a file with other column types
     fails at scan time.  A missing path raises immediately.
     """
-    return spark.read.schema(ENTITY).parquet(path)
+    return spark.read.schema(ENTITY).format(format).load(path)
 
 
 def read_entities(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +46,21 @@ def latest_entity_versions(entities: DataFrame) -> DataFrame:
     return latest(entities).select(*ENTITY.fieldNames())
 
 
+def merge_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
+    """Current entities over several overlapping extracts, all nine columns.
+
+    Of each (type, id) the highest version is kept, a null version being the lowest.  Where several extracts hold it,
+    the row comes from the first of them.  Versions are compared before the shuffle, so an entity that many extracts
+    repeat sends one row per task.
+    """
+    payload = [c for c in ENTITY.fieldNames() if c not in ("type", "id")]
+    ranked = [e.select(*ENTITY.fieldNames(), F.lit(-k).alias("_rank")) for k, e in enumerate(extracts)]
+    rows = reduce(DataFrame.unionByName, ranked).where(F.col("id").isNotNull() & F.col("type").isNotNull())
+    newest = F.max_by(F.struct(*payload), F.struct(F.col("version").isNotNull(), "version", "_rank"))
+    picked = rows.groupBy("type", "id").agg(newest.alias("_e")).select("type", "id", "_e.*")
+    return picked.select(*ENTITY.fieldNames())
+
+
 def of_type(entities: DataFrame, kind: str, columns: Iterable[str | Column]) -> DataFrame:
     """Rows of one entity type with the named columns (the type filter reaches the scan).
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotally.operators import events as E
+from geotally.sources.results import complete_versions
 from geotally.sources.topics import read_keyed_stream
 
 STORED = T.StructType(
@@ -30,26 +31,8 @@ STORED = T.StructType(
 )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def _stored(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    vs = [v for v in _versions(spark, table) if before is None or v < before]
+    vs = [v for v in complete_versions(spark, table) if before is None or v < before]
     if not vs:
         return None
     return spark.read.schema(STORED).parquet(f"{table.rstrip('/')}/v={vs[-1]}")
