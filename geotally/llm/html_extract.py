@@ -43,8 +43,11 @@ BOILERPLATE = re.compile(
 LONG_PARTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond|related|cookies?|consent)(?:$|[\s_-])", re.IGNORECASE)
 #: Names that tell a topic or what a layout has or lacks, not what the element is: ``category-social``, ``no-sidebar``.
 ASIDES = re.compile(r"(?<![^\s_-])(?:category|tag|no|has|with|without)[_-]\S*|\S+[_-](?:open|closed|enabled|disabled)(?!\S)", re.IGNORECASE)
+HEADER = re.compile("header", re.IGNORECASE)
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Capacities up to this count as used up.
+LEAST = 1e-9
 HIDDEN = re.compile(r"\shidden(?:[\s=>]|$)|display\s*:\s*none", re.IGNORECASE)
 
 
@@ -72,7 +75,10 @@ class Elements:
 
     def add(self, above: int, tag: str, attributes: str) -> int:
         """Note an element inside the element ``above`` and return its number."""
-        sure, unless_wrapper, long = weight(tag, attributes)
+        if tag == "header" and self.story[above]:  # holds the article's own heading
+            sure, unless_wrapper, long = weight("div", HEADER.sub("", attributes))
+        else:
+            sure, unless_wrapper, long = weight(tag, attributes)
         self.above.append(above)
         self.sure.append(self.sure[above] + sure)
         self.unless_wrapper.append(unless_wrapper)
@@ -171,8 +177,9 @@ def content_costs(blocks: list[tuple[str, int, int, int, int]]) -> list[float]:
 def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which blocks the cheapest labelling calls content.
 
-    A positive cost is the capacity from the source, a negative one that to the sink.  Flow is sent along shortest
-    paths until none is left; what the source still reaches is content.
+    A positive cost is the capacity from the source, a negative one that to the sink.  Flow is sent in phases: each one
+    measures how far every block is from the source and fills all paths that lead away from it.  Once the sink is out
+    of reach, what the source still reaches is content.
     """
     room: list[dict[int, float]] = [{} for _ in costs]
     for a, b, capacity in edges:
@@ -180,28 +187,44 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
         room[b][a] = room[b].get(a, 0.0) + capacity
     left = list(costs)
     while True:
-        came = {k: -1 for k, cost in enumerate(left) if cost > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        sources = [k for k, cost in enumerate(left) if cost > LEAST]
+        far, queue, reached = dict.fromkeys(sources, 0), deque(sources), False
+        while queue:
             k = queue.popleft()
             for other, capacity in room[k].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = k
-                    if left[other] < -1e-9:
-                        end = other
-                        break
+                if capacity > LEAST and other not in far:
+                    far[other] = far[k] + 1
+                    reached = reached or left[other] < -LEAST
                     queue.append(other)
-        if end is None:
-            return [k in came for k in range(len(costs))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[b][a] for a, b in zip(path, path[1:], strict=False)))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in zip(path, path[1:], strict=False):
-            room[b][a] -= flow
-            room[a][b] = room[a].get(b, 0.0) + flow
+        if not reached:
+            return [k in far for k in range(len(costs))]
+        ahead = {k: [other for other in room[k] if far.get(other) == distance + 1] for k, distance in far.items()}
+        for source in sources:
+            send(source, left, room, ahead)
+
+
+def send(source: int, left: list[float], room: list[dict[int, float]], ahead: dict[int, list[int]]) -> None:
+    """Send what a block has left along the ways ``ahead``, which lose those that are full or lead nowhere."""
+    path = [source]
+    while path and left[source] > LEAST:
+        k = path[-1]
+        if left[k] < -LEAST:
+            steps = list(zip(path, path[1:], strict=False))
+            flow = min(left[source], -left[k], *(room[a][b] for a, b in steps))
+            left[source] -= flow
+            left[k] += flow
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+            del path[next((n for n, (a, b) in enumerate(steps) if room[a][b] <= LEAST), len(steps)) + 1 :]
+        elif ahead[k] and room[k][ahead[k][-1]] > LEAST:
+            path.append(ahead[k][-1])
+        elif ahead[k]:
+            ahead[k].pop()
+        else:
+            path.pop()
+            if path:
+                ahead[path[-1]].pop()
 
 
 def main_text(html: str) -> str:

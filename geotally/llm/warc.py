@@ -11,6 +11,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -25,7 +26,7 @@ DICTIONARY_FRAME = 0x184D2A5D  # marks a skippable frame that holds a dictionary
 RECORD_ID = "urn:page:"
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record without the payload if ``refers_to`` names the page that has it."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
@@ -34,6 +35,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <{RECORD_ID}{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -104,19 +106,21 @@ def revisits(pages: DataFrame) -> DataFrame:
     return pages.join(keepers, "digest").where("id < refers_to").distinct()
 
 
-def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", captured: datetime | None = None) -> DataFrame:
     """Write every page to archives in ``folder`` and return their ``path`` and number of ``records``.
 
     A null payload counts as an empty one.  Of pages with equal payloads the one with the largest id is archived whole,
-    and the others refer to it; rows that share this id are all whole, and so is a page without an id.
+    and the others refer to it; rows that share this id are all whole, and so is a page without an id.  Records bear the
+    time ``captured``, or else that of this call.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1(F.col("html").cast("binary"))))
     rows = rows.join(revisits(rows.select("id", "digest")), ["id", "digest"], "left").select("id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            warc_record(page, url, html.encode(), refers_to)
+            warc_record(page, url, html.encode(), refers_to, date)
             for batch in batches
             for page, url, html, refers_to in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True)
         )

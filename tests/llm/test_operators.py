@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -25,7 +27,7 @@ from geotally.llm.quality import quality_rules
 from geotally.llm.token_counts import count_tokens, spliced_count
 from geotally.llm.toxicity import score_toxicity
 from geotally.llm.vector_search import top_k_products
-from geotally.llm.warc import archive_round_trip
+from geotally.llm.warc import archive_pages, archive_round_trip, read_records
 
 SCHEMA = "doc_id long, text string, words string, id string"  # the last two clash with names used inside
 SYLLABLES = "an ber co da el fi gor hu in jo ka lum".split()
@@ -169,6 +171,32 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_in_letters_beyond_the_basic_plane(spark):
+    """Made-up words in Adlam, Gothic and a few accented letters that look alike without their marks."""
+    rng = random.Random(8)
+    own = {"ff": [chr(0x1E922 + k) for k in range(5)], "got": [chr(0x10330 + k) for k in range(5)], "xa": list("êîôûâ"), "xb": list("ñćśźń")}
+    data = [(k, " ".join("".join(rng.choices(own[lang], k=4)) for _ in range(12)), lang) for k in range(80) for lang in [list(own)[k % 4]]]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, docs.where("doc_id < 40")).collect()}
+    assert found == {k: lang for k, _, lang in data}
+
+
+def test_language_scores_equal_plain_bundles(spark):
+    """The score is the cosine between the sums of the bound vectors of all runs of three letters, gaps included."""
+    docs = spark.createDataFrame([(1, "Ab, éa", "x"), (2, "ba b", "y"), (3, "éab ab!", None)], "doc_id long, text string, lang string")
+
+    def bundle(text: str) -> np.ndarray:
+        letters = [0 if c == " " else ord(c) for c in f" {text} "]
+        vectors = [np.random.default_rng(code).choice(np.array([-1, 1], np.int8), 64).astype(int) for code in letters]
+        return sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(vectors, vectors[1:], vectors[2:]))
+
+    texts = {"x": bundle("ab éa"), "y": bundle("ba b")}
+    for r in identify_languages(docs, docs, size=64).where("doc_id = 3").collect():
+        own = bundle("éab ab ")
+        near = {lang: own @ other / np.linalg.norm(own) / np.linalg.norm(other) for lang, other in texts.items()}
+        assert r.lang_pred == max(near, key=near.get) and abs(r.score - max(0, *near.values())) < 1e-6
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-9, 9, (700, 5))
@@ -204,6 +232,31 @@ def test_main_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()} == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_headings_in_an_article_header_stay():
+    text = "A long enough paragraph tells what happened in the town on that day, and who was there to see it."
+    page = f'<body><header class="site-header"><p>The Daily Paper</p></header><article><header class="entry-header"><h1>Title</h1><nav><a href="/">Up</a></nav></header><p>{text}</p></article></body>'
+    assert main_text(page) == f"Title\n{text}"
+
+
+def test_a_page_of_50000_blocks():
+    rng = random.Random(3)
+    kinds = ["<p>short</p>", "<p>" + "word " * 30 + ".</p>", "<div><a href=x>" + "link " * 5 + "</a></div>"]
+    start = time.monotonic()
+    assert main_text("<body>" + "".join(rng.choice(kinds) for _ in range(50_000)))
+    assert time.monotonic() - start < 30
+
+
+def test_archived_records_have_the_mandatory_headers(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>x"), (2, None, "<p>x")], "page_id long, url string, html string")
+    (archive,) = archive_pages(pages.coalesce(1), str(tmp_path), captured=datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)).collect()
+    with open(archive.path, "rb") as file:
+        records = list(read_records(file))
+    assert len(records) == 2
+    for headers, _ in records:
+        assert headers["warc-date"] == "2026-01-02T03:04:05Z"
+        assert {"warc-type", "warc-record-id", "content-length"} <= headers.keys()
+
+
 ARTICLE = ["A heading", *(f"Paragraph {k} tells at some length what happened in the town on that day, and who was there to see it." for k in range(4)), "It ended well."]
 
 
