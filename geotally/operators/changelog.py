@@ -23,12 +23,12 @@ BUCKET_MS = 60_000
 
 
 def deltas(checkins: DataFrame, window_ms: int = WINDOW_MS, key: str = "city_id", ts: str = "event_ms") -> DataFrame:
-    """``city_id, time_ms, delta``: +1 at each check-in and -1 one window later."""
+    """``city_id, time_ms, delta``: +1 at each check-in and -1 one window later, if a long can hold that time."""
     pair = F.array(
         F.struct(F.col(ts).alias("time_ms"), F.lit(1).alias("delta")),
-        F.struct((F.col(ts) + F.lit(window_ms)).alias("time_ms"), F.lit(-1).alias("delta")),
+        F.struct(F.try_add(F.col(ts), F.lit(window_ms)).alias("time_ms"), F.lit(-1).alias("delta")),
     )
-    return checkins.select(F.col(key).alias("city_id"), F.explode(pair).alias("u")).select(
+    return checkins.select(F.col(key).alias("city_id"), F.explode(pair).alias("u")).where("u.time_ms is not null").select(
         "city_id", F.col("u.time_ms").alias("time_ms"), F.col("u.delta").cast("int").alias("delta")
     )
 

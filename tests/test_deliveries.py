@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from geotally.operators.changelog import update_gaps
+from geotally.operators.changelog import count_changelog, update_gaps
 from geotally.operators.events import style_near_misses
 from geotally.plans.cities import import_gazetteer
 from geotally.plans.extracts import merge_extracts
@@ -111,3 +111,10 @@ def test_styles_spelt_differently(spark):
     allowed = spark.createDataFrame([(line,) for line in lines], "value string")
     found = {tuple(r) for r in style_near_misses(records.union(records), allowed).collect()}
     assert found == {("PALE ALE", "Pale Ale", 2), ("stout\r\n", "﻿Stout", 1), ("Kölsch", "Kölsch", 1)}
+
+
+def test_a_checkin_at_the_end_of_time_never_expires(spark):
+    end = 2**63 - 1
+    checkins = spark.createDataFrame([(1, 5), (1, end), (2, end - 20_000)], "city_id long, event_ms long")
+    found = {tuple(r) for r in count_changelog(checkins).collect()}
+    assert found == {(1, 5, 1, 1), (1, 20_005, -1, 0), (1, end, 1, 1), (2, end - 20_000, 1, 1), (2, end, -1, 0)}
