@@ -5,10 +5,11 @@ removes it at ``t + W``; the window at time ``T`` is ``(T - W, T]``.  Per city,
 updates are ordered by time with the removal first at equal times, and the
 count is the running total after each.
 
-The running total is computed in two levels so that a city holding a large
-share of all check-ins does not land in one task: per (city, time bucket)
-totals are prefix-summed per city (one row per bucket), and each bucket then
-runs its own ordered window, offset by the totals of the buckets before it.
+A city's updates are cut into time ranges at least one window wide.  The count
+within a range depends only on the check-ins of that range and on those of the
+range before whose window reaches into it, so each range is counted alone: a
+city holding a large share of all check-ins spreads over many tasks, and no
+totals have to be brought together.
 """
 
 from __future__ import annotations
@@ -22,34 +23,31 @@ WINDOW_MS = 20_000
 BUCKET_MS = 60_000
 
 
-def deltas(checkins: DataFrame, window_ms: int = WINDOW_MS, key: str = "city_id", ts: str = "event_ms") -> DataFrame:
-    """``city_id, time_ms, delta``: +1 at each check-in and -1 one window later, if a long can hold that time."""
-    pair = F.array(
-        F.struct(F.col(ts).alias("time_ms"), F.lit(1).alias("delta")),
-        F.struct(F.try_add(F.col(ts), F.lit(window_ms)).alias("time_ms"), F.lit(-1).alias("delta")),
-    )
-    return checkins.select(F.col(key).alias("city_id"), F.explode(pair).alias("u")).where("u.time_ms is not null").select(
-        "city_id", F.col("u.time_ms").alias("time_ms"), F.col("u.delta").cast("int").alias("delta")
-    )
+def count_changelog(checkins: DataFrame, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """The full changelog ``city_id, time_ms, delta, count`` of a stored set of check-ins.
 
+    A check-in has no removal if no long can hold that time.
+    """
+    start, end = F.col("event_ms"), F.try_add("event_ms", F.lit(window_ms))
+    here, there = time_range(start, window_ms, bucket_ms), time_range(F.coalesce(end, F.lit(2**63 - 1)), window_ms, bucket_ms)
+
+    def update(at: Column, time_ms: Column, delta: int, standing: bool) -> Column:
+        return F.struct(at.alias("_b"), time_ms.alias("time_ms"), F.lit(delta).alias("delta"), F.lit(standing).alias("_standing"))
 
-def running_counts(d: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Append ``count``, the running total of ``delta`` per city in (time, delta) order."""
-    b = d.withColumn("_b", F.floor(F.col("time_ms") / bucket_ms))
-    totals = b.groupBy("city_id", "_b").agg(F.sum("delta").alias("_t"))
-    before = Window.partitionBy("city_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    base = totals.select("city_id", "_b", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("city_id", "_b").orderBy("time_ms", "delta").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    updates = F.array(
+        update(here, start, 1, False),
+        F.when(end.isNotNull(), update(there, end, -1, False)),
+        F.when(there > here, update(there, start, 1, True)),  # counts in the next range from its start, but isn't an update there
     )
-    run = b.withColumn("_run", F.sum("delta").over(within))
-    out = run.join(base, ["city_id", "_b"])
-    return out.select("city_id", "time_ms", "delta", (F.col("_base") + F.col("_run")).cast("long").alias("count"))
+    dealt = checkins.select("city_id", F.explode(updates).alias("u")).where("u.time_ms is not null").select("city_id", "u.*")
+    order = Window.partitionBy("city_id", "_b").orderBy(F.desc("_standing"), "time_ms", "delta")
+    counted = dealt.withColumn("count", F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return counted.where(~F.col("_standing")).select("city_id", "time_ms", "delta", "count")
 
 
-def count_changelog(checkins: DataFrame, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """The full changelog ``city_id, time_ms, delta, count`` of a stored set of check-ins."""
-    return running_counts(deltas(checkins, window_ms), bucket_ms)
+def time_range(time_ms: Column, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> Column:
+    """Number of the time range that holds ``time_ms``; a range is at least as wide as the window, the one around 0 twice."""
+    return F.call_function("div", time_ms, F.lit(max(window_ms, bucket_ms)).cast("long"))
 
 
 def window_counts_at(checkins: DataFrame, at_ms: int, window_ms: int = WINDOW_MS) -> DataFrame:
