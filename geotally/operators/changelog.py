@@ -106,21 +106,21 @@ def quiet_stretches(changelog: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFra
 
     A stretch starts at an update that brings the count to 0 and ends at the
     city's next update (always a check-in).  The next update is found in two
-    levels, like the running total: within each (city, time range) by an
-    ordered window, and for a range's last update from the first update of the
-    city's next non-empty range (one row per range).  Cities whose count never
-    returns to 0 before a later check-in are absent.
+    levels: within each (city, time range) by an ordered window, and for a
+    range's last update among the first updates of the city's ranges.  Only
+    these and the updates to 0, at most one per window, are ordered per city.
+    Cities whose count never returns to 0 before a later check-in are absent.
     """
+    order = ["time_ms", "delta", F.col("count") * F.col("delta")]
+    within = Window.partitionBy("city_id", "_b").orderBy(*order)
     b = changelog.withColumn("_b", F.floor(F.col("time_ms") / bucket_ms))
-    within = Window.partitionBy("city_id", "_b").orderBy("time_ms", "delta", F.col("count") * F.col("delta"))
-    firsts = b.groupBy("city_id", "_b").agg(F.min("time_ms").alias("_first"))
-    after = Window.partitionBy("city_id").orderBy("_b")
-    nexts = firsts.select("city_id", "_b", F.lead("_first").over(after).alias("_next_first"))
-    nxt = b.withColumn("_next", F.lead("time_ms").over(within))
-    ends = nxt.where(F.col("count") == 0).join(nexts, ["city_id", "_b"])
-    gaps = ends.select(
-        "city_id", F.col("time_ms").alias("start_ms"), (F.coalesce("_next", "_next_first") - F.col("time_ms")).alias("gap_ms")
-    ).where(F.col("gap_ms") > 0)
+    near = b.withColumn("_next", F.lead("time_ms").over(within)).withColumn("_first", F.lag("time_ms").over(within).isNull())
+    passed = near.where(F.col("_first") | (F.col("count") == 0))
+    after = F.lead("time_ms").over(Window.partitionBy("city_id").orderBy(*order))
+    ends = passed.withColumn("_end", F.coalesce("_next", after)).where(F.col("count") == 0)
+    gaps = ends.select("city_id", F.col("time_ms").alias("start_ms"), (F.col("_end") - F.col("time_ms")).alias("gap_ms")).where(
+        F.col("gap_ms") > 0
+    )
     best = F.min_by(F.struct("gap_ms", "start_ms"), F.struct(-F.col("gap_ms"), F.col("start_ms")))
     return gaps.groupBy("city_id").agg(best.alias("_g"), F.count("*").alias("stretches")).select(
         "city_id", F.col("_g.gap_ms").alias("longest_gap_ms"), F.col("_g.start_ms").alias("start_ms"), "stretches"

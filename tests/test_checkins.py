@@ -73,12 +73,14 @@ def test_changelog_example(spark):
     assert [(t, c) for t, _, c in _changelog_of(spark, [0], 10)] == [(0, 1), (10, 0)]
 
 
-def test_changelog_joins_nothing(spark):
+def test_changelog_and_quiet_stretches_join_nothing(spark):
     """A join would bring one row per city and time range together, which can exhaust the memory that holds them."""
     df = spark.createDataFrame([(1, 0), (1, 50_000), (1, 59_000), (1, 200_000), (2, -7)], "city_id long, event_ms long")
     log = changelog.count_changelog(df, 20_000)
-    assert log.count() == 10
-    assert "Join" not in log._jdf.queryExecution().optimizedPlan().toString()
+    gaps = changelog.quiet_stretches(log)
+    assert {tuple(r) for r in gaps.collect()} == {(1, 121_000, 79_000, 2)}
+    for frame in (log, gaps):
+        assert "Join" not in frame._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_changelog_buckets_do_not_change_counts(spark):
