@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.functions.staging import with_computed
+
 # Tiles are long from south to north and narrow, like the bands.
 TILE_LAT, TILE_LON = 0.5, 0.03125
 EDGES_PER_BAND = 8
@@ -58,7 +60,7 @@ def edge_bands(regions: DataFrame) -> DataFrame:
 
     The layout is worked out inside the region's row, so that nothing has to be joined back to it.
     """
-    rows = regions.select("region_id", _edges(F.col("rings")).alias("all")).where(F.size("all") > 0)
+    rows = with_computed(regions.select("region_id", "rings"), "all", _edges(F.col("rings"))).where(F.size("all") > 0)
     rows = rows.select(
         "region_id",
         "all",
