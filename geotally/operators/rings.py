@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotally.functions.staging import with_computed
+
 
 def _at(ring: Column, i: Column) -> Column:
     return F.get(ring, i)
@@ -83,22 +85,14 @@ def simplify_rings(rings: DataFrame, degrees: float = 5.0, collapse: bool = True
 
     With ``collapse`` (the default) repeats are merged first and, if fewer than
     three vertices would remain, the merged ring is kept unthinned.  Without it
-    the ring is thinned as stored and may become empty.  Each stage is its own
-    column, so the higher-order functions read a materialized array instead of
-    re-evaluating the previous stage per element.
+    the ring is thinned as stored and may become empty.  Each stage is computed
+    once per region, since the next one reads it for every vertex.
     """
-    staged = rings.select("region_id", F.col("ring").alias("_r"))
-    if collapse:
-        staged = staged.withColumn("_c", collapse_repeats(F.col("_r")))
-    else:
-        staged = staged.withColumn("_c", F.col("_r"))
-    staged = staged.withColumn("_t", thin(F.col("_c"), degrees))
-    if collapse:
-        out = F.when(F.size("_t") >= 3, F.col("_t")).otherwise(F.col("_c"))
-    else:
-        out = F.col("_t")
-    done = staged.select("region_id", "_r", out.alias("ring"))
-    return done.select("region_id", "ring", F.size("_r").alias("n_in"), F.size("ring").alias("n_out"))
+    staged = with_computed(rings.select("region_id", "ring"), "_r", F.col("ring")).drop("ring")
+    staged = with_computed(staged, "_c", collapse_repeats(F.col("_r")) if collapse else F.col("_r"))
+    staged = with_computed(staged, "_t", thin(F.col("_c"), degrees))
+    out = F.when(F.size("_t") >= 3, F.col("_t")).otherwise(F.col("_c")) if collapse else F.col("_t")
+    return staged.select("region_id", out.alias("ring"), F.size("_r").alias("n_in"), F.size(out).alias("n_out"))
 
 
 def vertex_centroid(rings: DataFrame) -> DataFrame:

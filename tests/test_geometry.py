@@ -216,3 +216,17 @@ def test_index_point_lies_near_its_centre(spark):
     for r, (lat, lon) in zip(sorted(rows, key=lambda r: r["point_id"]), [(52.0, 4.3), (0.0, 0.0), (-33.9, 151.2), (60.1, -0.93)]):
         assert math.hypot(r["centre_lat"] - lat, r["centre_lon"] - lon) <= s * 1.0001
         assert r["cell"] >> 58 == 7
+
+
+def test_thinning_is_written_once_however_often_its_ring_is_read(spark):
+    """Repeated inside functions over a ring's vertices, thinning would run again for each of them."""
+    corners = [(0.0, 0.0), (0.0, 1.0), (0.0, 2.0), (2.0, 2.0), (2.0, 0.0)]
+    ring = spark.createDataFrame([(7, corners)], "region_id long, ring array<struct<lat: double, lon: double>>")
+    points = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 1.0)], "point_id long, lat double, lon double")
+    for collapse in (True, False):
+        thinned = rings.simplify_rings(ring, 5.0, collapse)
+        inside = containment.points_in_rings(points, thinned.select("region_id", F.array("ring").alias("rings")))
+        written = [df._jdf.queryExecution().optimizedPlan().toString().count("ATAN(") for df in (thinned, inside)]
+        assert written[0] == written[1] > 0
+        assert [tuple(r) for r in inside.collect()] == [(1, 7)]
+        assert thinned.first()["n_out"] == 4
