@@ -1,12 +1,13 @@
-"""The per-city state machine of the trailing-window counter (runs in ``applyInPandasWithState``).
+"""The state machine of the trailing-window counter (runs in ``applyInPandasWithState``).
 
-State per city: the current count and the pending updates, as parallel
-arrays of times and deltas.  Each accepted check-in at ``t`` adds the pending
-updates ``(t, +1)`` and ``(t + W, -1)``.  Pending updates at or before the
-current clock are final, because no later input can produce an update that
-sorts before them; they are emitted in (time, delta) order with the running
-count.  The timeout is set to the earliest update still pending, and a city
-whose count is back to 0 with nothing pending drops its state.
+Cities are dealt to ``SHARDS`` groups, since a call per city costs far more than
+its few check-ins.  A group's state holds the check-ins whose removal is still to
+come, 16 bytes each, and the clock up to which updates were emitted.  A check-in
+at ``t`` makes the updates ``(t, +1)`` and ``(t + W, -1)``.  Updates at or before
+the current clock are final, because no later input can produce an update that
+sorts before them; they are emitted per city in (time, delta) order with the
+running count.  The timeout is set to the earliest update still pending.  A city
+whose count is back to 0 with nothing pending leaves nothing in the state.
 
 With the event-time clock the clock is the watermark, so output lags input
 by the watermark delay and is reproducible.  With the processing-time clock
@@ -30,9 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE = T.StructType(
     [
-        T.StructField("count", T.LongType()),
-        T.StructField("times", T.ArrayType(T.LongType())),
-        T.StructField("deltas", T.ArrayType(T.IntegerType())),
+        T.StructField("clock", T.LongType()),
+        T.StructField("cities", T.BinaryType()),
+        T.StructField("times", T.BinaryType()),
     ]
 )
 
@@ -45,65 +46,57 @@ OUTPUT = T.StructType(
     ]
 )
 
+SHARDS = 1024
+# Updates handed on at a time, so that a busy city's changelog is never built whole.
+OUTPUT_ROWS = 100_000
+
 
 def make_counter(window_ms: int, clock: str = "event"):
     """The state function for ``applyInPandasWithState`` with a window of ``window_ms``."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        city = key[0]
-        if city is None:
+        if key[0] is None:  # the end-of-input marker
             for _ in batches:
                 pass
             return
-        if state.exists:
-            count, times, deltas = state.get
-            times = list(times)
-            deltas = list(deltas)
-        else:
-            count, times, deltas = 0, [], []
-        if clock == "event":
-            now = state.getCurrentWatermarkMs()
-        else:
-            now = state.getCurrentProcessingTimeMs()
+        before, *packed = state.get if state.exists else (0, b"", b"")
+        cities, times = (np.frombuffer(numbers, dtype=np.int64) for numbers in packed)
+        now = state.getCurrentWatermarkMs() if clock == "event" else state.getCurrentProcessingTimeMs()
+        counted = times <= before
         if not state.hasTimedOut:
+            for_city, at = [cities], [times]
             for pdf in batches:
-                if clock == "event":
-                    ts = pdf["event_ms"].to_numpy(dtype=np.int64)
-                else:
-                    ts = np.full(len(pdf), now, dtype=np.int64)
-                times.extend(ts.tolist())
-                deltas.extend([1] * len(ts))
-                times.extend((ts + window_ms).tolist())
-                deltas.extend([-1] * len(ts))
-        order = sorted(range(len(times)), key=lambda i: (times[i], deltas[i]))
-        out_t, out_d, out_c = [], [], []
-        keep_t, keep_d = [], []
-        for i in order:
-            if times[i] <= now:
-                count += deltas[i]
-                out_t.append(times[i])
-                out_d.append(deltas[i])
-                out_c.append(count)
+                for_city.append(pdf["city_id"].to_numpy(dtype=np.int64))
+                at.append(pdf["event_ms"].to_numpy(dtype=np.int64) if clock == "event" else np.full(len(pdf), now))
+            cities, times = np.concatenate(for_city), np.concatenate(at)
+            counted = np.concatenate([counted, np.zeros(len(times) - len(counted), dtype=bool)])
+        ends = times + window_ms
+        added, removed = ~counted & (times <= now), ends <= now
+        left = ~removed
+        if left.any():
+            state.update((now, cities[left].tobytes(), times[left].tobytes()))
+            first = int(np.where(times > now, times, ends)[left].min())
+            if clock == "event":
+                state.setTimeoutTimestamp(first)
             else:
-                keep_t.append(times[i])
-                keep_d.append(deltas[i])
-        if not keep_t and count == 0:
+                state.setTimeoutDuration(max(1, first - now))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((count, keep_t, keep_d))
-            if keep_t:
-                if clock == "event":
-                    state.setTimeoutTimestamp(min(keep_t))
-                else:
-                    state.setTimeoutDuration(max(1, min(keep_t) - now))
-        if out_t:
-            yield pd.DataFrame(
-                {
-                    "city_id": np.full(len(out_t), city, dtype=np.int64),
-                    "time_ms": np.asarray(out_t, dtype=np.int64),
-                    "delta": np.asarray(out_d, dtype=np.int32),
-                    "count": np.asarray(out_c, dtype=np.int64),
-                }
-            )
+        if not added.any() and not removed.any():
+            return
+        # Check-ins counted earlier come first in their city, so that its count starts from them.
+        city = np.concatenate([cities[counted], cities[removed], cities[added]])
+        time_ms = np.concatenate([np.full(counted.sum(), np.iinfo(np.int64).min), ends[removed], times[added]])
+        delta = np.ones(len(city), dtype=np.int32)
+        delta[counted.sum() : counted.sum() + removed.sum()] = -1
+        order = np.lexsort((delta, time_ms, city))
+        city, time_ms, delta, new = city[order], time_ms[order], delta[order], order >= counted.sum()
+        total = np.cumsum(delta, dtype=np.int64)
+        starts = np.flatnonzero(np.diff(city, prepend=city[0] - 1))
+        count = total - np.repeat(total[starts] - delta[starts], np.diff(starts, append=len(city)))
+        out = np.flatnonzero(new)
+        for start in range(0, len(out), OUTPUT_ROWS):
+            part = out[start : start + OUTPUT_ROWS]
+            yield pd.DataFrame({"city_id": city[part], "time_ms": time_ms[part], "delta": delta[part], "count": count[part]})
 
     return step

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from geotally.operators import changelog, cities, events
 from geotally.schemas import TOPIC_RECORD
-from geotally.streaming import live, snapshot
+from geotally.streaming import live, snapshot, state
 
 T0 = datetime(2026, 6, 12, tzinfo=timezone.utc)
 
@@ -150,6 +151,39 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     assert live.quarantined(spark, work).count() == 1
 
 
+def test_a_busy_city_keeps_sixteen_bytes_a_checkin():
+    """Made-up check-ins of two cities; none is final yet, then all are, and they are handed on in parts."""
+    n = state.OUTPUT_ROWS
+
+    class City:
+        exists = hasTimedOut = False
+        now = 0
+
+        def getCurrentWatermarkMs(self):
+            return self.now
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutTimestamp(self, ms):
+            self.timeout = ms
+
+        def remove(self):
+            self.exists = False
+
+    city, step = City(), state.make_counter(20_000)
+    assert list(step((7,), iter([pd.DataFrame({"city_id": [5] * n + [4], "event_ms": [*range(n, 0, -1), 9]})]), city)) == []
+    assert sum(len(part) for part in city.get[1:]) == 16 * (n + 1) and city.timeout == 1
+    city.now, city.hasTimedOut = 10**9, True
+    parts = list(step((7,), iter([]), city))
+    assert [len(part) for part in parts] == [n, n, 2] and not city.exists
+    log = pd.concat(parts)
+    assert log[log["city_id"] == 4].values.tolist() == [[4, 9, 1, 1], [4, 20_009, -1, 0]]
+    log = log[log["city_id"] == 5]
+    assert log["time_ms"].is_monotonic_increasing and log["count"].max() == 20_000 and log["count"].iloc[-1] == 0
+    assert (log["count"].diff().iloc[1:] == log["delta"].iloc[1:]).all()
+
+
 def test_snapshot_stream_equals_batch(spark, tmp_path):
     vals = []
     for i in range(60):
