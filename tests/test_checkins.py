@@ -80,7 +80,9 @@ def test_changelog_and_quiet_stretches_join_nothing(spark):
     log = changelog.count_changelog(df, 20_000)
     gaps = changelog.quiet_stretches(log)
     assert {tuple(r) for r in gaps.collect()} == {(1, 121_000, 79_000, 2)}
-    for frame in (log, gaps):
+    peaks = changelog.peak_trailing_counts(log)
+    assert {tuple(r) for r in peaks.collect()} == {(1, 2, 59_000, 4), (2, 1, -7, 1)}
+    for frame in (log, gaps, peaks):
         assert "Join" not in frame._jdf.queryExecution().optimizedPlan().toString()
 
 
