@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotally.functions.staging import with_computed
+
 WINDOW_MS = 20_000
 # Width of the time ranges a city's updates are split into for the running total;
 # a range's rows are ordered in one task, so this bounds the work of a burst.
@@ -45,6 +47,28 @@ def count_changelog(checkins: DataFrame, window_ms: int = WINDOW_MS, bucket_ms:
     return counted.where(~F.col("_standing")).select("city_id", "time_ms", "delta", "count")
 
 
+def changelog_of_range(ranges: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """The changelog rows at ``start_ms <= time_ms < end_ms``, from all check-ins that count somewhere in that range.
+
+    ``ranges`` holds ``checkins, start_ms, end_ms``: an array of distinct structs that begin with ``city_id, event_ms``.
+    Of the updates in order, the ``i``-th (from 0) is the arrival or removal of the ``n``-th check-in, so ``n`` others
+    of its kind and ``i - n`` of the other kind came before it.  A city's updates sum up to 0 before the next city's.
+    """
+    ordered = with_computed(ranges, "_c", F.sort_array("checkins"))
+
+    def updates(delta: int, after_ms: int) -> Column:
+        def update(c: Column, n: Column) -> Column:
+            time_ms = (c["event_ms"] + after_ms).alias("time_ms")
+            return F.struct(c["city_id"].alias("city_id"), time_ms, F.lit(delta).alias("delta"), n.alias("n"))
+
+        return F.transform("_c", update)
+
+    both = with_computed(ordered, "_u", F.sort_array(F.concat(updates(1, 0), updates(-1, window_ms))))
+    rows = both.select("start_ms", "end_ms", F.posexplode("_u").alias("i", "u")).where("u.time_ms >= start_ms and u.time_ms < end_ms")
+    count = F.col("u.delta") * (2 * F.col("u.n") + 1 - F.col("i"))
+    return rows.select("u.city_id", "u.time_ms", "u.delta", count.cast("long").alias("count"))
+
+
 def time_range(time_ms: Column, window_ms: int = WINDOW_MS, bucket_ms: int = BUCKET_MS) -> Column:
     """Number of the time range that holds ``time_ms``; a range is at least as wide as the window, the one around 0 twice."""
     return F.call_function("div", time_ms, F.lit(max(window_ms, bucket_ms)).cast("long"))

@@ -101,6 +101,22 @@ def test_changelog_buckets_do_not_change_counts(spark):
     assert set(last.values()) == {0}
 
 
+def test_a_range_is_counted_like_the_whole_changelog(spark):
+    """Made-up check-ins of three cities, two at one time, whose windows reach into the range or out of it."""
+    rows = [(1, 40_000, 1), (1, 59_999, 2), (1, 60_000, 3), (1, 60_000, 4), (1, 119_000, 5), (2, 41_000, 6), (3, 100_000, 7)]
+    df = spark.createDataFrame(rows, "city_id long, event_ms long, record long")
+    whole = changelog.count_changelog(df).where("time_ms >= 60000 and time_ms < 120000").collect()
+    gathered = df.agg(F.collect_set(F.struct("*")).alias("checkins")).select("checkins", F.lit(60_000).alias("start_ms"), F.lit(120_000).alias("end_ms"))
+    assert sorted(changelog.changelog_of_range(gathered).collect()) == sorted(whole)
+
+
+def test_live_counts_keep_one_state_and_no_texts(spark, tmp_path):
+    """Retries are recognised in the counting state itself; a second state with the records' texts outgrows the memory."""
+    events = live._accepted_files(spark, str(tmp_path / "kept"))
+    plan = live.trailing_counts(events)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" not in plan and "value" not in events.columns
+
+
 def test_log_scale_and_weights(spark):
     counts = spark.createDataFrame([(1, 1), (2, 10), (3, 100)], "city_id long, count long")
     got = {r["city_id"]: (round(r["scale"], 9), round(r["radius"], 9)) for r in cities.log_scale(counts).collect()}
