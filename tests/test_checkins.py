@@ -117,6 +117,12 @@ def test_live_counts_keep_one_state_and_no_texts(spark, tmp_path):
     assert "Deduplicate" not in plan and "value" not in events.columns
 
 
+def test_a_record_is_parsed_once(spark):
+    df = spark.createDataFrame([record(0, 0, 0, "7", ev(1, 7, "Gose"))], TOPIC_RECORD)
+    plan = events.decode_events(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
 def test_log_scale_and_weights(spark):
     counts = spark.createDataFrame([(1, 1), (2, 10), (3, 100)], "city_id long, count long")
     got = {r["city_id"]: (round(r["scale"], 9), round(r["radius"], 9)) for r in cities.log_scale(counts).collect()}

@@ -49,3 +49,8 @@ def test_boundary_levels(spark, tmp_path):
     rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in ENTITY.fields]).write.parquet(f"{tmp_path}/osm_levels.parquet")
     found = sorted(tuple(r) for r in regions.boundary_levels(spark, str(tmp_path)).collect())
     assert found == [(2, 31, "R31", 3), (4, 32, "R32", 2)]
+
+
+def test_checkins_by_region_reads_the_checkins_once(spark, sf_small):
+    plan = regions.checkins_by_region(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [partition#") == 1
