@@ -1,4 +1,4 @@
-"""The state machine of the trailing-window counter (runs in ``applyInPandasWithState``).
+"""The state machine of the trailing-window counter on the wall clock (runs in ``applyInPandasWithState``).
 
 Cities are dealt to ``SHARDS`` groups, since a call per city costs far more than
 its few check-ins.  A group's state holds the check-ins whose removal is still to
@@ -66,9 +66,10 @@ def make_counter(window_ms: int, clock: str = "event"):
         if not state.hasTimedOut:
             for_city, at = [cities], [times]
             for pdf in batches:
-                for_city.append(pdf["city_id"].to_numpy(dtype=np.int64))
+                for_city.append(pdf["city_id"].to_numpy(dtype=np.int64, copy=True))  # a view would keep the whole frame
                 at.append(pdf["event_ms"].to_numpy(dtype=np.int64) if clock == "event" else np.full(len(pdf), now))
             cities, times = np.concatenate(for_city), np.concatenate(at)
+            del for_city, at
             counted = np.concatenate([counted, np.zeros(len(times) - len(counted), dtype=bool)])
         ends = times + window_ms
         added, removed = ~counted & (times <= now), ends <= now
@@ -95,6 +96,7 @@ def make_counter(window_ms: int, clock: str = "event"):
         starts = np.flatnonzero(np.diff(city, prepend=city[0] - 1))
         count = total - np.repeat(total[starts] - delta[starts], np.diff(starts, append=len(city)))
         out = np.flatnonzero(new)
+        del cities, times, ends, counted, added, removed, left, order, total, new
         for start in range(0, len(out), OUTPUT_ROWS):
             part = out[start : start + OUTPUT_ROWS]
             yield pd.DataFrame({"city_id": city[part], "time_ms": time_ms[part], "delta": delta[part], "count": count[part]})
