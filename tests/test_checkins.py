@@ -175,6 +175,18 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     assert live.quarantined(spark, work).count() == 1
 
 
+def test_live_counts_decode_the_stream_once(spark, tmp_path, monkeypatch):
+    """Late filter, counting and quarantine share one decoding of the records, which keeps a malformed one as it came."""
+    decoded, classify = [], events.classify_events
+    monkeypatch.setattr(events, "classify_events", lambda records: decoded.append(records) or classify(records))
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, _records(), landing, 1)
+    out = live.run_live_counts(spark, landing, spark.createDataFrame([("Gose",)], "value string"), work)
+    assert len(decoded) == 1 and out.count() > 0
+    aside = live.quarantined(spark, work).select("partition", "offset", "key", "value", "reason").collect()
+    assert [tuple(r) for r in aside] == [(1, 10_001, "9", "{broken", "malformed")]
+
+
 def test_a_busy_city_keeps_sixteen_bytes_a_checkin():
     """Made-up check-ins of two cities; none is final yet, then all are, and they are handed on in parts."""
     n = state.OUTPUT_ROWS
